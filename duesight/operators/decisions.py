@@ -74,3 +74,32 @@ def best_action(scored: DataFrame, meta: DataFrame, probability: str = "probabil
     return (ranked.groupBy(KEY).agg(pick.alias("_best"))
             .select(KEY, F.col("_best.suggested_action").alias("best_action"),
                     "_best.probability", "_best.expected_net", "_best.roi"))
+
+
+def submission_roi(submission: DataFrame, test: DataFrame, meta: DataFrame,
+                   costs: DataFrame) -> DataFrame:
+    """Return on cost of acting on a submission's success probabilities.
+
+    An example is acted on when its expected return (probability x amount
+    due) exceeds the action's cost.  One row: examples, examples scored,
+    examples acted on, their cost, expected return, net return and roi
+    (net return over cost).  ``meta`` must be unique on lead_code.
+    """
+    rows = (test.select("id", KEY, "suggested_action")
+            .join(submission.select("id", F.col("TARGET").alias("p")), "id", "left")
+            .join(meta.select(KEY, "total_due"), KEY, "left")
+            .join(_small_actions(costs.select("suggested_action", "cost")), "suggested_action", "left"))
+    expected = F.col("p") * F.col("total_due")
+    act = (expected - F.col("cost")) > 0
+    agg = rows.agg(
+        F.count(F.lit(1)).alias("examples"),
+        F.count("p").alias("scored"),
+        F.count_if(act).alias("acted"),
+        F.sum(F.when(act, F.col("cost"))).alias("cost"),
+        F.sum(F.when(act, expected)).alias("expected_return"))
+    return agg.select(
+        "examples", "scored", "acted",
+        F.coalesce("cost", F.lit(0.0)).alias("cost"),
+        F.coalesce("expected_return", F.lit(0.0)).alias("expected_return"),
+        (F.coalesce("expected_return", F.lit(0.0)) - F.coalesce("cost", F.lit(0.0))).alias("net_return"),
+        F.when(F.col("cost") > 0, (F.col("expected_return") - F.col("cost")) / F.col("cost")).alias("roi"))

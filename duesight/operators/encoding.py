@@ -54,16 +54,21 @@ def join_metadata(train: DataFrame, test: DataFrame, meta: DataFrame) -> DataFra
         "id", "split", KEY, "suggested_action", "TARGET", "total_due", "dpd_bucket", "state")
 
 
-def static_features(train: DataFrame, test: DataFrame, meta: DataFrame) -> DataFrame:
-    """Examples with metadata, missing tokens nulled and the log-scaled amount due."""
-    joined = join_metadata(train, test, meta)
+def describe(rows: DataFrame, meta: DataFrame, keep: list[str]) -> DataFrame:
+    """Rows keyed by lead_code with amount due, its log, and cleaned bucket and state."""
+    joined = rows.join(unique_metadata(meta), KEY, "left")
     return joined.select(
-        "id", "split", KEY, "suggested_action", "TARGET", "total_due",
-        log_amount("total_due").alias("log_total_due"),
+        *keep, "total_due", log_amount("total_due").alias("log_total_due"),
         null_tokens("dpd_bucket").alias("dpd_bucket"),
         null_tokens("state").alias("state"))
 
 
+def static_features(train: DataFrame, test: DataFrame, meta: DataFrame) -> DataFrame:
+    """Examples with metadata, missing tokens nulled and the log-scaled amount due."""
+    return describe(examples(train, test), meta,
+                    ["id", "split", KEY, "suggested_action", "TARGET"])
+
+
 def vocabulary(static: DataFrame, columns=CATEGORICAL_COLUMNS,
                by: str | None = None) -> list[tuple]:
     """Distinct non-null values of each column, as sorted (column, value[, by]) tuples."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import getpass
 import os
 import tempfile
 
@@ -18,6 +19,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -43,14 +45,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``.  Only when that setting
-    is absent (a local run or a test) is a fresh folder created and recorded
-    in the session, so later calls in the same run share it.
+    is absent (a single-machine run) does the session fall back to a folder
+    of this user's under the machine's temporary directory, recorded in the
+    session so later calls share it.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = tempfile.mkdtemp(prefix="duesight-ckpt-")
+        path = os.path.join(tempfile.gettempdir(), f"duesight-{getpass.getuser()}")
+        os.makedirs(path, exist_ok=True)
         spark.conf.set("spark.checkpoint.dir", path)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
