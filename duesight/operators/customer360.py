@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from duesight.functions.expressions import days_between
 from duesight.operators.profiles import (
-    SMS_NAMES, WHATSAPP_NAMES, anchor, borrowers, call_columns, latest, log_anchor,
-    sms_columns, whatsapp_columns,
+    SMS_NAMES, WHATSAPP_NAMES, anchor, borrowers, call_columns, global_anchors, latest,
+    log_anchor, sms_columns, whatsapp_columns,
 )
 from duesight.operators.stats import KEY, log_stats
 
@@ -87,9 +87,9 @@ def customer_360(whatsapp: DataFrame, sms: DataFrame, calls_placed: DataFrame,
                  callbacks: DataFrame) -> DataFrame:
     """One feature row per borrower seen in any of the four logs."""
     stats = log_stats({"wa": whatsapp, "sms": sms, "cp": calls_placed, "cb": callbacks})
-    return features_from_stats(
-        stats, log_anchor((whatsapp, "sent_at")),
-        log_anchor((calls_placed, "start_time"), (callbacks, "start_time")))
+    anchors = global_anchors(whatsapp, calls_placed, callbacks).select(
+        F.struct("whatsapp_anchor", "call_anchor").alias("a")).scalar()
+    return features_from_stats(stats, anchors["whatsapp_anchor"], anchors["call_anchor"])
 
 
 def join_channels(stats: DataFrame, wa_anchor: Column | None = None) -> DataFrame:
