@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from duesight.functions.expressions import duration_value, log_amount
 from duesight.operators import customer360, profiles, quality, rollups, visits
 from duesight.operators.stats import log_stats
+from duesight.sources import output
 from duesight.sources.schemas import TIME_COLUMNS
 from duesight.sources.tables import Tables
 
@@ -234,6 +235,6 @@ def log_quality_report(spark: SparkSession, root: str) -> DataFrame:
 def customer_360_table(spark: SparkSession, root: str, out_path: str) -> DataFrame:
     """Build the customer-360 table and write it as Parquet at ``out_path``."""
     df = customer_360(spark, root)
-    df.write.mode("overwrite").parquet(out_path)
+    output.write(df, out_path)
     return spark.read.parquet(out_path)
 

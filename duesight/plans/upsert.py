@@ -61,7 +61,7 @@ class FeatureStore:
         merged = incoming if current is None else aggregate_stats(
             current.unionByName(incoming, allowMissingColumns=True))
         path = f"{self.root}/versions/{len(done):06d}-{batch}-{uuid.uuid4().hex[:8]}"
-        merged.write.mode("overwrite").parquet(path)
+        merged.write.parquet(path)
         entry = self.spark.createDataFrame([(len(done), batch, path)],
                                            "sequence int, batch int, path string")
         entry.coalesce(1).write.mode("append").parquet(self.ledger_path)

@@ -9,8 +9,9 @@ group of its own, so the recency anchors follow every row seen so far.
 No watermark is set: late rows (event time before rows already processed)
 count like any other, and the state holds one row per borrower, not per
 event.  After each micro-batch the statistics are written as a new version
-keyed by the batch id, then recorded in a ledger; a batch that is replayed
-after a restart rewrites the same version and is recorded once.  Rates,
+keyed by the batch id, then recorded in a ledger; a batch replayed after a
+restart is skipped when the ledger already holds it, and otherwise written
+to a fresh version, so it is recorded once and nothing is overwritten.  Rates,
 averages and recency are derived from the latest version when the table is
 read, so they reach their batch values once all rows have arrived.
 """
@@ -80,11 +81,11 @@ class StreamingFeatureTable:
             return None
 
     def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        path = f"{self.root}/versions/{batch_id:09d}"
-        batch.write.mode("overwrite").parquet(path)
         ledger = self._ledger()
         if ledger is not None and ledger.where(F.col("batch_id") == batch_id).limit(1).count():
             return
+        path = f"{self.root}/versions/{batch_id:09d}-{uuid.uuid4().hex[:8]}"
+        batch.write.parquet(path)
         (self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string")
          .coalesce(1).write.mode("append").parquet(self.ledger_path))
 
