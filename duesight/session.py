@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import getpass
 import os
 import tempfile
 import zipfile
@@ -45,26 +44,21 @@ def build_session(master: str | None = None, app_name: str = "duesight",
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    The cluster names it in ``spark.checkpoint.dir``.  Only when that setting
-    is absent (a single-machine run) does the session fall back to a folder
-    of this user's under the machine's temporary directory, recorded in the
-    session so later calls share it.
+    The cluster names it in ``spark.checkpoint.dir``.  Only where neither that setting nor the
+    context names one (a single-machine run) is a folder made under the machine's temporary
+    directory, which the context then keeps.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = os.path.join(tempfile.gettempdir(), f"duesight-{getpass.getuser()}")
-        os.makedirs(path, exist_ok=True)
-        spark.conf.set("spark.checkpoint.dir", path)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path.rstrip("/")
+    current = spark.sparkContext.getCheckpointDir()
+    if not current:
+        spark.sparkContext.setCheckpointDir(path or tempfile.mkdtemp(prefix="duesight-"))
+        current = spark.sparkContext.getCheckpointDir()
+    return (path or current).rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path under the shared checkpoint folder."""
-    return os.path.join(checkpoint_dir(spark), *parts)
+    return "/".join([checkpoint_dir(spark), *parts])
 
 
 _SHIPPED: set[int] = set()
