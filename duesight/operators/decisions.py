@@ -36,22 +36,10 @@ def expected_roi(scored: DataFrame, meta: DataFrame, costs: DataFrame,
         F.when(F.col("cost") != 0, net / F.col("cost")).alias("roi"))
 
 
-def action_list(costs: DataFrame) -> list[tuple[str, float]]:
-    """The (action, cost) pairs, read to the driver after a size check."""
-    rows = costs.select("suggested_action", "cost").limit(MAX_BROADCAST_ACTIONS + 1).collect()
-    if len(rows) > MAX_BROADCAST_ACTIONS:
-        raise ValueError(f"more than {MAX_BROADCAST_ACTIONS} actions in the cost list")
-    return sorted((r["suggested_action"], r["cost"]) for r in rows)
-
-
-def with_every_action(borrowers: DataFrame, actions: list[tuple[str, float]]) -> DataFrame:
-    """Each borrower row repeated once per action, with the action's cost.
-
-    The short action list is a literal array exploded per row, so no join
-    is needed and the output grows by exactly the number of actions.
-    """
-    options = F.array(*[F.struct(F.lit(a).alias("suggested_action"),
-                                 F.lit(c).cast("double").alias("cost")) for a, c in actions])
+def with_every_action(borrowers: DataFrame, costs: DataFrame) -> DataFrame:
+    """Each borrower row repeated once per action of ``costs``, with the action's cost."""
+    options = costs.agg(F.array_sort(F.collect_list(F.struct(
+        "suggested_action", F.col("cost").cast("double").alias("cost"))))).scalar()
     return (borrowers.select("*", F.explode(options).alias("_a"))
             .select(*borrowers.columns, "_a.suggested_action", "_a.cost"))
 

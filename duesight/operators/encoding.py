@@ -1,14 +1,13 @@
 """Examples, borrower metadata and categorical encodings.
 
-The categorical vocabularies (actions, delinquency buckets, state spellings)
-are the only values brought to the driver: their distinct values are found
-by a distributed ``distinct`` and their count is checked against a limit
-before they are turned into columns.
+One-hot indicators are named after the categories (actions, delinquency buckets, state
+spellings), so these names are brought to the driver.  Integer codes are joined from a table of
+the categories.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from duesight.functions.expressions import log_amount, null_tokens
@@ -16,10 +15,6 @@ from duesight.functions.expressions import log_amount, null_tokens
 KEY = "lead_code"
 CATEGORICAL_COLUMNS = ("suggested_action", "dpd_bucket", "state")
 
-# Encoded vocabularies become columns or map entries; a larger vocabulary
-# means a free-text column was passed as a category.
-MAX_VOCABULARY = 10_000
-
 
 def examples(train: DataFrame, test: DataFrame) -> DataFrame:
     """Labelled and unlabelled examples in one frame, tagged by ``split``."""
@@ -29,13 +24,7 @@ def examples(train: DataFrame, test: DataFrame) -> DataFrame:
 
 
 def unique_metadata(meta: DataFrame) -> DataFrame:
-    """Borrower metadata, one row per lead_code; any repeated lead_code fails the job.
-
-    The check is a filter over the per-key aggregate, so every query that
-    reads the result evaluates it; the aggregate's hash partitioning on
-    lead_code is the one the following join needs, so it costs no extra
-    shuffle.
-    """
+    """Borrower metadata, one row per lead_code; reading a repeated lead_code fails the job."""
     per_key = meta.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.first("total_due").alias("total_due"),
@@ -48,15 +37,26 @@ def unique_metadata(meta: DataFrame) -> DataFrame:
     return checked.drop("_rows")
 
 
+def joined_once(rows: DataFrame, meta: DataFrame) -> DataFrame:
+    """``rows`` with the metadata of their lead_code; any repeated lead_code in ``meta`` fails the job.
+
+    The check filters the result, so it also holds where no metadata column is read and the
+    optimizer leaves out the join.
+    """
+    most = meta.where(F.col(KEY).isNotNull()).groupBy(KEY).count().agg(F.max("count")).scalar()
+    unique = F.when(most > 1, F.raise_error(F.lit("lead_meta repeats a lead_code"))).otherwise(F.lit(True))
+    return rows.join(unique_metadata(meta), KEY, "left").where(unique)
+
+
 def join_metadata(train: DataFrame, test: DataFrame, meta: DataFrame) -> DataFrame:
     """Every example with the metadata row of equal lead_code (all null when none)."""
-    return examples(train, test).join(unique_metadata(meta), KEY, "left").select(
+    return joined_once(examples(train, test), meta).select(
         "id", "split", KEY, "suggested_action", "TARGET", "total_due", "dpd_bucket", "state")
 
 
 def describe(rows: DataFrame, meta: DataFrame, keep: list[str]) -> DataFrame:
     """Rows keyed by lead_code with amount due, its log, and cleaned bucket and state."""
-    joined = rows.join(unique_metadata(meta), KEY, "left")
+    joined = joined_once(rows, meta)
     return joined.select(
         *keep, "total_due", log_amount("total_due").alias("log_total_due"),
         null_tokens("dpd_bucket").alias("dpd_bucket"),
@@ -79,9 +79,7 @@ def vocabulary(static: DataFrame, columns=CATEGORICAL_COLUMNS,
     values = (static.select(*keep, pairs.alias("p"))
               .select(*keep, "p.column", "p.value")
               .where(F.col("value").isNotNull()).distinct())
-    rows = values.limit(MAX_VOCABULARY + 1).collect()
-    if len(rows) > MAX_VOCABULARY:
-        raise ValueError(f"categorical vocabulary has more than {MAX_VOCABULARY} entries")
+    rows = values.collect()
     if by:
         return sorted((r["column"], r["value"], r[by]) for r in rows)
     return sorted((r["column"], r["value"]) for r in rows)
@@ -126,12 +124,10 @@ def align_union_schema(static: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFr
 
 def label_codes(static: DataFrame, columns=CATEGORICAL_COLUMNS) -> DataFrame:
     """Integer codes by code-point order of one shared vocabulary; null gets the size k."""
-    entries = vocabulary(static, columns)
-    out = []
+    out = static.select("id", *columns)
     for c in columns:
-        values = sorted(v for col, v in entries if col == c)
-        lookup = (F.create_map(*[x for i, v in enumerate(values) for x in (F.lit(v), F.lit(i))])
-                  if values else F.create_map().cast("map<string,int>"))
-        code = F.when(F.col(c).isNull(), F.lit(len(values))).otherwise(F.element_at(lookup, F.col(c)))
-        out.append(code.cast("int").alias(f"{c}_code"))
-    return static.select("id", *out)
+        values = static.where(F.col(c).isNotNull()).select(c).distinct()
+        codes = values.select(c, (F.row_number().over(Window.orderBy(c)) - 1).alias(f"{c}_code"))
+        size = values.agg(F.count("*").cast("int")).scalar()
+        out = out.join(codes, c, "left").withColumn(f"{c}_code", F.coalesce(f"{c}_code", size))
+    return out.select("id", *[f"{c}_code" for c in columns])

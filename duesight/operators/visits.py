@@ -52,13 +52,15 @@ def remark_keyword_flags(visits: DataFrame, keywords=REMARK_KEYWORDS) -> DataFra
 def parsed_transcript(text: str | Column = "transcript_json") -> tuple[Column, Column, Column]:
     """(valid, intent, sentiment) of a transcript.
 
-    Valid means the whole text parses as one JSON object.  ``try_parse_json``
-    gives null for malformed or truncated text, and a valid JSON text whose
-    first non-blank character is ``{`` is an object.
+    Valid means the whole text parses as one JSON object.  The parser stops at the end of the
+    first value, so the text is put inside an array and an object: text after the value, or a
+    second value, breaks one of them.
     """
     raw = F.col(text) if isinstance(text, str) else text
-    doc = F.try_parse_json(raw)
-    valid = doc.isNotNull() & F.startswith(F.ltrim(raw), F.lit("{"))
+    listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
+    held = F.try_parse_json(F.concat(F.lit('{"v":'), raw, F.lit("}")))
+    doc = F.try_variant_get(held, "$.v", "variant")
+    valid = F.coalesce(listed.isNotNull() & F.startswith(F.schema_of_variant(doc), F.lit("OBJECT")), F.lit(False))
     intent = F.when(valid, F.upper(strip_ws(F.try_variant_get(doc, "$.intent", "string"))))
     sentiment = F.when(valid, F.upper(strip_ws(F.try_variant_get(doc, "$.sentiment", "string"))))
     return valid, intent, sentiment

@@ -22,7 +22,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from duesight.operators.customer360 import features_from_stats
-from duesight.operators.stats import aggregate_stats, log_stats
+from duesight.operators.stats import aggregate_stats, log_stats, typed_empty_stats
 
 LOG_KEYS = {"whatsapp_activity": "wa", "ai_sms_callback": "sms", "call_placed": "cp",
             "teleco_callback": "cb"}
@@ -37,7 +37,9 @@ class FeatureStore:
     def _ledger(self) -> DataFrame | None:
         try:
             return self.spark.read.parquet(self.ledger_path)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def applied(self) -> list[tuple[int, int, str]]:
@@ -58,8 +60,9 @@ class FeatureStore:
             return False
         incoming = log_stats({LOG_KEYS[name]: df for name, df in logs.items()})
         current = self.stats()
-        merged = incoming if current is None else aggregate_stats(
-            current.unionByName(incoming, allowMissingColumns=True))
+        if current is None:  # logs that no batch has brought yet have their columns too
+            current = typed_empty_stats(self.spark, tuple(LOG_KEYS.values()))
+        merged = aggregate_stats(current.unionByName(incoming, allowMissingColumns=True))
         path = f"{self.root}/versions/{len(done):06d}-{batch}-{uuid.uuid4().hex[:8]}"
         merged.write.parquet(path)
         entry = self.spark.createDataFrame([(len(done), batch, path)],
