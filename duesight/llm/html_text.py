@@ -118,12 +118,13 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
 
 
 def _scores(found: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[str, ...], float]:
-    """Smoothed and fused ratio of every path."""
-    length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
+    """Smoothed and fused ratio of every path, less the share of its text that is links."""
+    length, marks, count, whole = defaultdict(int), defaultdict(int), defaultdict(int), defaultdict(int)
     for path, text, linked in found:
         length[path] += max(0, len(text) - linked)
         marks[path] += len(_PUNCTUATION.findall(text))
         count[path] += 1
+        whole[path] += len(text)
     weight, level = defaultdict(float), defaultdict(float)
     for path in count:
         fused = length[path] / count[path] * (1 + marks[path] / count[path])
@@ -131,7 +132,7 @@ def _scores(found: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[str, ..
             weight[above] += length[path]
             level[above] += length[path] * fused
     mean = {path: level[path] / weight[path] if weight[path] else 0.0 for path in weight}
-    return {path: max(mean[path], mean[path[:-1]], mean[path[:-2]] / 2) for path in count}
+    return {path: max(mean[path], mean[path[:-1]], mean[path[:-2]] / 2) * length[path] / whole[path] for path in count}
 
 
 def main_text(html: str) -> str:
