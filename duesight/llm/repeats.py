@@ -4,8 +4,9 @@ Of all suffixes of all texts only those are kept that start at a minimiser: the
 smallest hash of ``GRAM`` words among ``SPREAD`` neighbouring places.  Which places these are
 depends on the words alone, so every long enough passage has the same ones wherever it stands.
 The kept suffixes are sorted by a hash of their first words, and each is compared with the one
-before it.  Equal neighbours are matches; matches that continue each other are joined, and then
-extended to the left and right, word by word, as far as both texts agree.
+before it.  Equal neighbours are matches.  A match is extended to the left and right into every
+passage of the asked length around it, and these are sorted and compared in the same way: of
+three texts that agree at one place, any two may go on together where the third departs.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -58,12 +59,13 @@ _MATCH = "start bigint, key bigint, place int, other_key bigint, other_place int
 
 
 def _neighbour_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Suffixes that start like the one before, and the first (edge 1) and last (edge 2) of the partition."""
+    """Rows that start like the one before, and the first (edge 1) and last (edge 2) of the partition."""
     names = [f.split()[0] for f in _MATCH.split(", ")]
 
     def rows(own: list[np.ndarray], other: list[np.ndarray], edge: int) -> pa.RecordBatch:
+        start = own[0] if edge else np.zeros_like(own[0])  # only edges are compared again
         return pa.RecordBatch.from_arrays([pa.array(x) for x in [
-            *own, other[1], other[2], np.full(len(own[0]), edge, dtype=np.int32)]], names=names)
+            start, *own[1:], other[1], other[2], np.full(len(start), edge, dtype=np.int32)]], names=names)
 
     last = None
     for batch in batches:
@@ -82,115 +84,92 @@ def _neighbour_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordB
         yield rows(last, last, 2)
 
 
-def _matches(stage: Stage, suffixes: DataFrame) -> DataFrame:
-    """(key, place, other_key, other_place) of every suffix that starts like the one before it in order."""
+def _matches(stage: Stage, starts: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """``columns`` of (key, place, other_key, other_place) of every row that starts like the one before it in order."""
     order = ["start", "key", "place"]
-    found = stage.table(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
-                        .mapInArrow(_neighbour_batches, _MATCH))
-    # A partition's first suffix is compared with the last of the partition before: two rows each.
+    found = stage.table(starts.repartitionByRange(*order).sortWithinPartitions(*order)
+                        .mapInArrow(_neighbour_batches, _MATCH).select("start", "edge", *columns))
+    # A partition's first row is compared with the last of the partition before: two rows each.
     edges = sorted(found.where("edge > 0").select(*order, "edge").collect())
-    over = [(b[1], b[2], a[1], a[2]) for a, b in zip(edges, edges[1:]) 
+    over = [(b[1], b[2], a[1], a[2]) for a, b in zip(edges, edges[1:])
             if a[3] == 2 and b[3] == 1 and a[0] == b[0] and a[1:3] != b[1:3]]
-    columns = ["key", "place", "other_key", "other_place"]
     between = stage._spark.createDataFrame(over, "key bigint, place int, other_key bigint, other_place int")
-    return found.where("edge = 0").select(*columns).union(between)
+    return found.where("edge = 0").select(*columns).union(between.select(*columns))
 
 
-def _joined(matches: DataFrame, compared: int) -> DataFrame:
-    """(key, first, size, other_key, other_first) of matches that continue each other."""
-    order = Window.partitionBy("key").orderBy("place")
-    before = F.lag(F.struct("place", "other_key", "other_place")).over(order)
-    goes_on = (F.col("other_key") == before["other_key"]) & (F.col("place") - before["place"] <= compared) & (
-        F.col("place") - before["place"] == F.col("other_place") - before["other_place"])
-    numbered = matches.withColumn("begins", F.when(goes_on, 0).otherwise(1)).withColumn("run", F.sum("begins").over(order))
-    return numbered.groupBy("key", "run").agg(
-        F.min("place").alias("first"), (F.max("place") - F.min("place") + compared).alias("size"),
-        F.first("other_key").alias("other_key"), F.min("other_place").alias("other_first")).drop("run")
+def _passage_batches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """A hash of every passage of ``min_words`` words that holds one of the text's matches."""
+    for batch in batches:
+        keys, matches = batch.column(0).to_numpy(), batch.column(2)
+        for first, rows, data, offsets in pieces(batch.column(1)):
+            words = Words(data, offsets, LETTERS_DIGITS)
+            own = matches.slice(first, rows)
+            text = np.repeat(np.arange(rows), own.value_lengths().to_numpy())
+            # A passage holds a match that starts among its first SPREAD words.
+            near = np.zeros(len(words.start), dtype=bool)
+            near[words.first[text] + own.flatten().to_numpy()] = True
+            near = window_extreme(near, SPREAD, np.maximum)
+            left = np.repeat(words.first[1:], words.count) - np.arange(len(near))
+            places = np.flatnonzero(near & (left >= min_words))
+            text = np.searchsorted(words.first, places, side="right") - 1
+            start = windows(words.hashes(), min_words)[places] if len(places) else np.empty(0, np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(start.view(np.int64)), pa.array(keys[first:first + rows][text]),
+                 pa.array((places - words.first[text]).astype(np.int32))], names=["start", "key", "place"])
 
 
-_ASKED = "array<struct<first: int, size: int, match_key: bigint, match_first: int, own: boolean>>"
-_AROUND = "match_key bigint, match_first int, size int, own boolean, left array<bigint>, right array<bigint>"
+def _extended(stage: Stage, texts: DataFrame, matches: DataFrame, min_words: int) -> DataFrame:
+    """(key, place) of every passage of ``min_words`` words around a match that also stands earlier in order."""
+    both = matches.select("key", "place").union(matches.select("other_key", "other_place"))
+    asked = both.groupBy("key").agg(F.collect_set("place").alias("places"))
+    passages = texts.join(asked, "key").select("key", "text", "places").mapInArrow(
+        partial(_passage_batches, min_words=min_words), "start bigint, key bigint, place int")
+    return _matches(stage, passages, ("key", "place"))
 
 
-def _around_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The words before (nearest first) and after every asked place, as hashes."""
-    for batch in batches:
-        asked, out = batch.column(1), []
-        for first, rows, data, offsets in pieces(batch.column(0)):
-            words = Words(data, offsets, LETTERS_DIGITS)
-            hashes = words.hashes().view(np.int64)
-            for text in range(rows):
-                begin, end = words.first[text], words.first[text + 1]
-                for ask in asked[first + text].as_py():
-                    at = begin + ask["first"]
-                    after = at + ask["size"]
-                    out.append((ask["match_key"], ask["match_first"], ask["size"], ask["own"],
-                                hashes[max(begin, at - SPREAD):at][::-1], hashes[after:min(end, after + SPREAD)]))
-        kinds = [pa.int64(), pa.int32(), pa.int32(), pa.bool_(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-        yield pa.RecordBatch.from_arrays([pa.array([row[i] for row in out], kind) for i, kind in enumerate(kinds)],
-                                         names=[f.split()[0] for f in _AROUND.split(", ")])
-
-
-def _agreeing(a: Column, b: Column) -> Column:
-    """Number of leading elements that two arrays have in common."""
-    shared = F.least(F.size(a), F.size(b))
-    differs = F.array_position(F.zip_with(F.slice(a, F.lit(1), shared), F.slice(b, F.lit(1), shared), lambda x, y: x == y),
-                               False).cast("int")
-    return F.when(differs == 0, shared).otherwise(differs - 1)
-
-
-def _extended(texts: DataFrame, joined: DataFrame) -> DataFrame:
-    """(key, first, last) of each match with all words around it that agree; ``last`` is past its end."""
-    own = joined.select("key", F.struct("first", "size", F.col("key").alias("match_key"), F.col("first").alias("match_first"),
-                                        F.lit(True).alias("own")).alias("ask"))
-    other = joined.select(F.col("other_key").alias("key"), F.struct(
-        F.col("other_first").alias("first"), "size", F.col("key").alias("match_key"), F.col("first").alias("match_first"),
-        F.lit(False).alias("own")).alias("ask"))
-    asked = own.union(other).groupBy("key").agg(F.collect_list("ask").cast(_ASKED).alias("asked"))
-    around = texts.join(asked, "key").select("text", "asked").mapInArrow(_around_batches, _AROUND)
-    sides = around.groupBy("match_key", "match_first", "size").agg(*[
-        F.first(F.when(F.col("own") == mine, F.col(side)), ignorenulls=True).alias(f"{name}_{side}")
-        for name, mine in (("own", True), ("other", False)) for side in ("left", "right")])
-    return sides.select(
-        F.col("match_key").alias("key"),
-        (F.col("match_first") - _agreeing(F.col("own_left"), F.col("other_left"))).alias("first"),
-        (F.col("match_first") + F.col("size") + _agreeing(F.col("own_right"), F.col("other_right"))).alias("last"))
-
-
-def _cut_batches(batches: Iterator[pa.RecordBatch], text_column: str) -> Iterator[pa.RecordBatch]:
+def _merged(places: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """First word and past the last word of the runs that passages of ``size`` words make up."""
+    places = np.unique(places)
+    gaps = np.flatnonzero(np.diff(places) > size)
+    return list(zip(places[np.append(0, gaps + 1)].tolist(), (places[np.append(gaps, -1)] + size).tolist()))
+
+
+_SPANS = T.ArrayType(T.StructType([T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType())]))
+
+
+def _cut_batches(batches: Iterator[pa.RecordBatch], text_column: str, min_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         columns = dict(zip(batch.schema.names, batch.columns))
-        spans, texts = columns["_spans"].to_pylist(), columns[text_column].to_pylist()
-        counts, merged_spans = np.zeros(len(batch), dtype=np.int64), []
+        places, texts = columns.pop("_places"), columns[text_column].to_pylist()
+        counts, spans = np.zeros(len(batch), dtype=np.int64), [None] * len(batch)
         for first, rows, data, offsets in pieces(columns[text_column]):
             words = Words(data, offsets, LETTERS_DIGITS)
             counts[first:first + rows] = words.count
             for text in range(rows):
-                merged: list[list[int]] = []
-                for start, end in sorted((s["first"], s["last"]) for s in spans[first + text] or ()):
-                    if merged and start <= merged[-1][1]:
-                        merged[-1][1] = max(end, merged[-1][1])
-                    else:
-                        merged.append([start, end])
-                merged_spans.append([{"first": a, "last": b} for a, b in merged])
-                if merged:
-                    kept, at = [], int(offsets[text])
-                    for start, end in merged:
-                        kept.append(data[at:words.start[words.first[text] + start]].tobytes())
-                        at = int(words.end[words.first[text] + end - 1])
-                    texts[first + text] = b"".join([*kept, data[at:offsets[text + 1]].tobytes()]).decode()
-        columns |= {text_column: pa.array(texts, pa.string()), "_spans": pa.array(merged_spans, columns["_spans"].type),
-                    "_count": pa.array(counts)}
-        yield pa.RecordBatch.from_arrays([columns[c] for c in batch.schema.names], names=batch.schema.names)
+                if not places[first + text].is_valid:
+                    continue
+                spans[first + text] = _merged(places[first + text].values.to_numpy(), min_words)
+                kept, at = [], int(offsets[text])
+                for start, end in spans[first + text]:
+                    kept.append(data[at:words.start[words.first[text] + start]].tobytes())
+                    at = int(words.end[words.first[text] + end - 1])
+                texts[first + text] = b"".join([*kept, data[at:offsets[text + 1]].tobytes()]).decode()
+        columns[text_column] = pa.array(texts, pa.string())
+        found = [None if own is None else [{"first": a, "last": b} for a, b in own] for own in spans]
+        yield pa.RecordBatch.from_arrays(
+            [*columns.values(), pa.array(counts),
+             pa.array(found, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))],
+            names=[*columns, "_count", "_spans"])
 
 
 def cut_repeats(docs: DataFrame, min_words: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``docs`` with passages of at least ``min_words`` words taken out that stand elsewhere too.
 
     One copy of each passage stays.  Adds n_words (before), repeats (first word and past the last
-    word of each passage) and n_repeated (their words).  Words are runs of letters and digits, and
-    ASCII capitals count as lower case.  Rows with the same id and text are one document: they all
-    keep or lose the same words.  A null text stays null.  Columns of the added names are replaced.
+    word of each passage, null if there are none) and n_repeated (their words).  Words are runs of
+    letters and digits, and ASCII capitals count as lower case.  Rows with the same id and text are
+    one document: they all keep or lose the same words.  A null text stays null.  Columns of the
+    added names are replaced.
     """
     if min_words < GRAM + 2 * SPREAD:
         raise ValueError(f"passages need at least {GRAM + 2 * SPREAD} words")
@@ -204,17 +183,16 @@ def cut_repeats(docs: DataFrame, min_words: int, id_column: str = "doc_id", text
 
     suffixes = stage.table(texts.mapInArrow(partial(_suffix_batches, compared=compared),
                                             "start bigint, key bigint, place int"))
-    matches = _matches(stage, suffixes)
+    matches = _matches(stage, suffixes, ("key", "place", "other_key", "other_place"))
     stage.drop(suffixes)
-    joined = stage.table(_joined(matches, compared))
-    spans = _extended(texts, joined).where(F.col("last") - F.col("first") >= min_words)
-    spans = stage.table(spans.groupBy("key").agg(F.collect_list(F.struct("first", "last")).alias("_spans")))
+    repeated = _extended(stage, texts, matches, min_words)
+    repeated = repeated.groupBy(F.col("key").alias("_key")).agg(F.collect_list("place").alias("_places"))
 
-    rows = docs.withColumn("_key", key).join(spans.withColumnRenamed("key", "_key"), "_key", "left").select(
-        *docs.columns, "_spans", F.lit(0).cast("long").alias("_count"))
+    rows = docs.withColumn("_key", key).join(repeated, "_key", "left").select(*docs.columns, "_places")
     rows = rows.withColumn(text_column, F.col(text_column).cast("string"))
-    schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema])
-    cut = rows.mapInArrow(partial(_cut_batches, text_column=text_column), schema)
+    schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema[:-1]]
+                          + [T.StructField("_count", T.LongType()), T.StructField("_spans", _SPANS)])
+    cut = rows.mapInArrow(partial(_cut_batches, text_column=text_column, min_words=min_words), schema)
     return cut.select(*docs.columns, F.col("_count").alias("n_words"), F.aggregate(
         "_spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"]).alias("n_repeated"),
         F.col("_spans").alias("repeats"))

@@ -43,3 +43,26 @@ def test_cut_words_stand_elsewhere_and_no_window_stays_twice(spark, odd_docs):
     assert cut_repeats(odd_docs, 50).count() == odd_docs.count() and cut_repeats(odd_docs.limit(0), 50).count() == 0
     with pytest.raises(ValueError):
         cut_repeats(odd_docs, 10)
+
+
+def test_near_copies_that_depart_at_different_words(spark):
+    r = random.Random(5)
+    texts = []
+    for _ in range(5):
+        words = [f"w{r.randrange(5000)}" for _ in range(600)]
+        for _ in range(12):
+            copy, at = list(words), r.randrange(40)
+            while at < len(copy):
+                copy[at] = f"edit{len(texts)}x{at}"
+                at += r.randrange(30, 90)
+            texts.append(copy)
+
+    def passages(words):
+        return {tuple(words[at:at + 50]) for at in range(len(words) - 49)}
+
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string").repartition(8)
+    left = [lower_words(x["text"]) for x in cut_repeats(docs, 50).collect()]
+    original = set().union(*map(passages, texts))
+    stays = [p for t in left for p in passages(t) & original]
+    assert len(stays) == len(set(stays))
+    assert {w for t in left for w in t} == {w for t in texts for w in t}
