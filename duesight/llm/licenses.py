@@ -1,7 +1,7 @@
 """License mentions in texts by ordered signature rules, as column expressions.
 
 A text is reduced to lower-case words.  Around every word that a license statement can't do
-without ("license", "spdx", ...) the rules are tried whose keyword stands there.  A rule is a
+without ("license", "under", ...) the rules are tried whose keyword stands there.  A rule is a
 regular expression with a label and a rank; of overlapping finds, one that lies within a find of
 a better rank is dropped, so "GNU Lesser General Public License v2.1" isn't also the GPL.
 """
@@ -87,11 +87,12 @@ FORMS = (
 )
 
 # Every statement holds one of these words.
-SIGNS = ("license", "licence", "licensed", "licenced", "licenses", "licences", "spdx", "unlicense")
-_REACH = 12
+SIGNS = ("license", "licence", "licensed", "licenced", "licenses", "licences", "spdx", "unlicense", "under")
+# Words on either side of such a word that the longest statement takes up.
+_REACH = 20
 _NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # A text without this holds no phrase and no statement.
-_SIGN = "(?i)licen[cs]e|spdx"
+_SIGN = r"(?i)licen[cs]e|spdx|\bunder\b"
 
 
 @dataclass(frozen=True)

@@ -16,6 +16,16 @@ def test_labels(spark, text, labels, score):
     assert (row["labels"], row["score"]) == (labels, score)
 
 
+@pytest.mark.parametrize("text, label", [
+    ("Released under the MIT.", "mit"), ("Distributed under GPL v3", "gpl-3.0"), ("available under Apache 2.0", "apache-2.0"),
+    ("Published under the terms of the BSD", "bsd"), ("Provided under the terms of MPL 2.0", "mpl-2.0"),
+    ("Released under the terms of the Creative Commons Attribution Non Commercial No Derivatives Works version 4.0 or later",
+     "cc-by-nc-nd-4.0")])
+def test_statements_without_the_word_license(spark, text, label):
+    row = scan_licenses(spark.createDataFrame([(text,)], "text string")).first()
+    assert (row["labels"], row["score"]) == (label, 0.95)
+
+
 def test_phrases_match_a_word_by_word_search(spark, odd_docs, odd_texts):
     texts = odd_texts + [(20, "MIT License mit license, MIT-license x"), (21, "A General Public License and an apache license")]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
