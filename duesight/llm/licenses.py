@@ -139,13 +139,26 @@ def _rule_table(rules: list[Rule]) -> Column:
         for words, own in by_keyword.items()) + ")")
 
 
-def _finds(statement: Column, table: Column) -> Column:
-    """Finds in one statement that don't lie within a find of a better rank."""
+def _matches(statement: Column, rule: Column) -> Column:
+    """Every match of a rule in a statement, with its place."""
+    between, matched = F.split(statement, rule["pattern"], -1), F.regexp_extract_all(statement, rule["pattern"], F.lit(0))
+    return F.flatten(F.transform(F.array(F.struct(between.alias("between"), matched.alias("matched"))), lambda m: F.transform(
+        m["matched"], lambda text, i: F.struct(
+            rule["rank"].alias("rank"), rule["label"].alias("label"), rule["certainty"].alias("certainty"),
+            (F.length(F.array_join(F.slice(m["between"], F.lit(1), i + 1), ""))
+             + F.length(F.array_join(F.slice(m["matched"], F.lit(1), i), ""))).alias("start"),
+            F.length(text).alias("size")))))
+
+
+def _finds(statement: Column, sign: Column, table: Column) -> Column:
+    """Finds around the character number ``sign`` that don't lie within a find of a better rank.
+
+    Finds elsewhere in the statement may be cut off at its ends; they have a statement of their own.
+    """
     tried = F.flatten(F.transform(F.filter(table, lambda k: F.regexp_like(statement, k["keyword"])), lambda k: k["rules"]))
-    found = F.filter(F.transform(tried, lambda r: F.struct(
-        r["rank"].alias("rank"), r["label"].alias("label"), r["certainty"].alias("certainty"),
-        F.regexp_instr(statement, r["pattern"]).alias("start"),
-        F.length(F.regexp_substr(statement, r["pattern"])).alias("size"))), lambda f: f["start"] > 0)
+    matching = F.filter(tried, lambda r: F.regexp_like(statement, r["pattern"]))
+    found = F.filter(F.flatten(F.transform(matching, lambda r: _matches(statement, r))),
+                     lambda f: (f["start"] <= sign) & (f["start"] + f["size"] > sign))
     return F.flatten(F.transform(F.array(found), lambda all_found: F.filter(all_found, lambda f: ~F.exists(
         all_found, lambda o: (o["rank"] < f["rank"]) & (o["start"] <= f["start"])
         & (o["start"] + o["size"] >= f["start"] + f["size"])))))
@@ -183,8 +196,16 @@ def scan_licenses(docs: DataFrame, text_column: str = "text", rules: list[Rule]
     every_word = F.split(F.trim(text), " ")
     signs = F.filter(F.sequence(F.lit(1), F.col("n_words").cast("int")),
                      lambda i: F.element_at(F.col("_split"), i).isin(*SIGNS))
-    statements = F.array_distinct(F.transform(signs, lambda i: F.concat(F.lit(" "), F.array_join(F.slice(
-        F.col("_split"), F.greatest(i - _REACH, F.lit(1)), F.lit(2 * _REACH)), " "), F.lit(" "))))
+
+    def joined(first: Column, count: Column) -> Column:
+        return F.concat(F.lit(" "), F.array_join(F.slice(F.col("_split"), first, count), " "), F.lit(" "))
+
+    def statement(i: Column) -> Column:
+        first = F.greatest(i - _REACH, F.lit(1))
+        before = F.when(i > first, F.length(joined(first, i - first))).otherwise(1)
+        return F.struct(joined(first, F.lit(2 * _REACH + 1)).alias("words"), before.alias("sign"))
+
+    statements = F.array_distinct(F.transform(signs, statement))
     signed = F.regexp_like(text, F.lit(f" (?:{'|'.join(SIGNS)}) "))
     row = row.select("*", F.coalesce(sum(places[1:], places[0]), F.lit(0)).cast("long").alias("n_base"),
                      F.array_min(F.array(*firsts)).cast("long").alias("first_word"),
@@ -192,7 +213,7 @@ def scan_licenses(docs: DataFrame, text_column: str = "text", rules: list[Rule]
                      F.array_sort(F.array_compact(F.array(*labels))).alias("_base"),
                      F.when(signed, every_word).alias("_split"))
     row = row.withColumn("_statements", F.when(F.col("_split").isNotNull(), statements))
-    row = row.withColumn("_finds", F.flatten(F.transform("_statements", lambda s: _finds(s, table))))
+    row = row.withColumn("_finds", F.flatten(F.transform("_statements", lambda s: _finds(s["words"], s["sign"], table))))
     found = F.coalesce(F.transform("_finds", lambda f: f["label"]), F.array().cast("array<string>"))
     sure = F.coalesce(F.array_max(F.transform("_finds", lambda f: f["certainty"])), F.lit(0.0))
     return row.select(

@@ -26,6 +26,14 @@ def test_statements_without_the_word_license(spark, text, label):
     assert (row["labels"], row["score"]) == (label, 0.95)
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("GNU Lesser General Public License version 3 or the GNU General Public License version 3", "gpl,gpl-3.0,lgpl-3.0"),
+    ("Licensed under the LGPL license 2.1, " + "and so on " * 4 + "or the GPL license 2.0", "gpl-2.0,lgpl-2.1"),
+    ("x " * 9 + "GNU Lesser General Public License v3 " + "x " * 17 + "license", "gpl,lgpl-3.0")])
+def test_every_license_of_a_text_is_found(spark, text, labels):
+    assert scan_licenses(spark.createDataFrame([(text,)], "text string")).first()["labels"] == labels
+
+
 def test_phrases_match_a_word_by_word_search(spark, odd_docs, odd_texts):
     texts = odd_texts + [(20, "MIT License mit license, MIT-license x"), (21, "A General Public License and an apache license")]
     docs = spark.createDataFrame(texts, "doc_id long, text string")
