@@ -3,7 +3,8 @@
 Text blocks that a page's template puts in the same role share the path of tags from the root.
 For every path the length and punctuation of its texts are summed and divided by its blocks.
 Running prose scores high, menus and captions low.  Each path's ratios are smoothed over the
-paths beside it, so that a heading or a one-word paragraph counts with the article it stands in,
+paths beside it and over the article around it, so that a heading, a table cell or an item of a nested
+list counts with the article it stands in,
 length and punctuation are fused into one score, and paths below a share of the page's typical
 score are dropped.  Elements that by their tag, role or class hold something other than the
 article never count.
@@ -36,12 +37,19 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
 _VOID = frozenset("area base br col embed hr img input link meta param source track".split())
 _OTHER_TAGS = frozenset("nav footer aside form dialog menu button head".split())
 _ARTICLE = frozenset("article main body html".split())
+_HOMES = frozenset(("article", "main"))
 # Words in a class, id or role that mark something other than the article.
 _OTHER_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments complementary "
     "consent contentinfo cookie cookies disqus footer form gdpr header login masthead menu modal nav navbar navigation "
     "newsletter notice notification outbrain pagination popup promo promotion related replies reply search share sharing "
     "sidebar signup social sponsor sponsored subscribe taboola toolbar widget".split())
+# Those of them whose articles are other content too: reader comments, teasers, advertisements.
+_OTHER_ARTICLES = frozenset(
+    "ad ads advert adverts advertisement advertising comment comments complementary disqus outbrain promo promotion related "
+    "replies reply sponsor sponsored taboola widget".split())
+# Beside one of these a word tells how a wrapper is laid out, as in "has-sidebar".
+_LAYOUT = frozenset("has with without no layout enabled disabled open closed".split())
 # What an opening tag closes if it is still open.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
            "th": ("td", "th"), "option": ("option",)}
@@ -52,21 +60,36 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 _THRESHOLD = 0.1
 
 
-def _other(tag: str, attributes: str, in_article: bool) -> bool:
-    if tag in _ARTICLE:
-        return False
+def _named(attributes: str) -> set[str]:
+    """Words for other content in the names of an element, without those that describe a layout."""
+    words = set()
+    for found in _NAMES.findall(attributes):
+        for name in "".join(found).lower().split():
+            parts = re.split("[_-]+", name)
+            if _LAYOUT.isdisjoint(parts) and parts[:2] != ["content", "sidebar"]:
+                words.update(_OTHER_NAMES.intersection(parts))
+    return words
+
+
+def _other(tag: str, attributes: str, around: int, in_article: bool) -> int:
+    """0 for the article's content, 1 for other content that may hold the article, 2 for other content throughout.
+
+    ``around`` is the value of the element around this one.
+    """
+    if tag == "main" or tag == "article" and around < 2:
+        return 0
+    if around == 2 or tag in _ARTICLE:
+        return around
     if tag in _OTHER_TAGS or tag == "header" and not in_article:
-        return True
-    if "=" not in attributes:
-        return False
-    return any(word in _OTHER_NAMES for found in _NAMES.findall(attributes)
-               for word in re.split(r"[\s_-]+", "".join(found).lower()))
+        return 1 if tag == "form" else 2
+    words = _named(attributes) if "=" in attributes else ()
+    return max(around, (1 if _OTHER_ARTICLES.isdisjoint(words) else 2) if words else 0)
 
 
 def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     """(tag path, text, characters of it in links) of every text block outside other elements."""
     found: list[tuple[tuple[str, ...], str, int]] = []
-    stack: list[tuple[str, bool]] = []
+    stack: list[tuple[str, int]] = []
     parts: list[str] = []
     linked, in_link = 0, False
 
@@ -108,7 +131,7 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
             if stack and stack[-1][0] == "p":
                 stack.pop()
             close(_CLOSES.get(tag, ()), _HOLDS.get(tag, ()))
-            other = bool(stack) and stack[-1][1] or _other(tag, token[4], any(t in ("article", "main") for t, _ in stack))
+            other = _other(tag, token[4], stack[-1][1] if stack else 0, any(t in _HOMES for t, _ in stack))
             if not token[4].endswith("/"):
                 stack.append((tag, other))
     if at < len(html):

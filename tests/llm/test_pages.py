@@ -1,3 +1,5 @@
+import pytest
+
 from duesight.llm.html_text import extract_text, main_text
 
 # Pages made up for the tests.
@@ -20,6 +22,15 @@ def test_plain_divisions_are_told_apart_by_ratio():
     assert main_text(f"<div><ul>{menu}</ul></div><div><div><p>{prose}</p><p>{prose}</p></div></div>") == (prose * 2).strip()
 
 
+@pytest.mark.parametrize("page", [
+    '<div class="content-sidebar-wrap"><main><p>{}</p></main></div>', '<div class="layout has-sidebar"><article><p>{}</p></article></div>',
+    '<div class="content-sidebar-wrap"><div><p>{}</p></div></div>', '<div id="page" class="sidebar-right"><article><p>{}</p></article></div>',
+    '<form id="form"><main><p>{}</p></main></form>',
+    '<article><p>{}</p></article><div id="comments"><article><p>I disagree, at length, as readers do.</p></article></div>'])
+def test_article_in_a_wrapper_named_after_other_parts(page):
+    assert main_text(page.format("The text, as it is.")) == "The text, as it is."
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None, 0), (2, None, "", 0), (None, "u", "<p", 0), (4, "u", "plain text", 0), (4, "u", "plain text", 0),
              (5, "u", "<!-- open", 0), (6, "u", "<div><p>a " * 3000, 0)]
