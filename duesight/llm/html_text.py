@@ -140,6 +140,14 @@ def blocks(html: str) -> list[tuple[tuple[str, ...], str, int]]:
     return found
 
 
+def _home(path: tuple[str, ...], best: tuple[str, ...]) -> tuple[str, ...]:
+    """The innermost article or main element around a path, else ``best`` if the path lies in it, else nothing."""
+    for size in range(len(path), 0, -1):
+        if path[size - 1] in _HOMES:
+            return path[:size]
+    return best if path[:len(best)] == best else ()
+
+
 def _scores(found: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[str, ...], float]:
     """Smoothed and fused ratio of every path, less the share of its text that is links."""
     length, marks, count, whole = defaultdict(int), defaultdict(int), defaultdict(int), defaultdict(int)
@@ -148,14 +156,20 @@ def _scores(found: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[str, ..
         marks[path] += len(_PUNCTUATION.findall(text))
         count[path] += 1
         whole[path] += len(text)
-    weight, level = defaultdict(float), defaultdict(float)
+    fused = {path: length[path] / count[path] * (1 + marks[path] / count[path]) for path in count}
+    best = max(count, key=lambda path: length[path] * fused[path], default=())[:-1]
+    homes = {path: _home(path, best) for path in count}
+    weight, level, home_weight, home_level = (defaultdict(float) for _ in range(4))
     for path in count:
-        fused = length[path] / count[path] * (1 + marks[path] / count[path])
         for above in (path, path[:-1], path[:-2]):
             weight[above] += length[path]
-            level[above] += length[path] * fused
+            level[above] += length[path] * fused[path]
+        home_weight[homes[path]] += length[path]
+        home_level[homes[path]] += length[path] * fused[path]
     mean = {path: level[path] / weight[path] if weight[path] else 0.0 for path in weight}
-    return {path: max(mean[path], mean[path[:-1]], mean[path[:-2]] / 2) * length[path] / whole[path] for path in count}
+    home_mean = {home: home_level[home] / home_weight[home] if home and home_weight[home] else 0.0 for home in home_weight}
+    return {path: max(mean[path], mean[path[:-1]], mean[path[:-2]] / 2, home_mean[homes[path]]) * length[path] / whole[path]
+            for path in count}
 
 
 def main_text(html: str) -> str:

@@ -31,6 +31,15 @@ def test_article_in_a_wrapper_named_after_other_parts(page):
     assert main_text(page.format("The text, as it is.")) == "The text, as it is."
 
 
+@pytest.mark.parametrize("home", ["article", "main", "div"])
+def test_tables_and_nested_lists_stay(home):
+    prose = "A sentence with some words, and a few more, of them. " * 6
+    cells = "".join(f"<tr><td>Cell {i}</td><td>{i}</td></tr>" for i in range(9))
+    page = (f"<body><{home}><p>{prose}</p><p>{prose}</p><table><tbody>{cells}</tbody></table><ul><li>One<ul><li>Inner</li></ul></li></ul>"
+            f"<ol><li><a href='/'>Linked</a></li></ol></{home}></body>")
+    assert main_text(page) == prose * 2 + " ".join(f"Cell {i} {i}" for i in range(9)) + " One Inner"
+
+
 def test_odd_pages(spark):
     pages = [(1, "u", None, 0), (2, None, "", 0), (None, "u", "<p", 0), (4, "u", "plain text", 0), (4, "u", "plain text", 0),
              (5, "u", "<!-- open", 0), (6, "u", "<div><p>a " * 3000, 0)]
