@@ -30,11 +30,11 @@ WORDS_PER_AUTOMATON = 500_000
 class SuffixAutomaton:
     """All runs of words of a set of items; words are 64-bit hashes."""
 
-    def __init__(self, items: Iterable[tuple[str, np.ndarray]], window: int):
+    def __init__(self, items: Iterable[tuple[str | None, np.ndarray]], window: int):
         self.window = window
         self.next: list[dict[int, int]] = [{}]
         self.link, self.length = [-1], [0]
-        ends: list[tuple[int, str, int]] = []
+        ends: list[tuple[int, str | None, int]] = []
         words: set[int] = set()
         self.shortest = window
         for item, sequence in items:
@@ -48,7 +48,7 @@ class SuffixAutomaton:
                     ends.append((state, item, min(count, window)))
         self.vocabulary = np.array(sorted(words), dtype=np.uint64)
         # state: items with a window that is a suffix of the state's runs, by the window's length
-        self.items: dict[int, dict[int, set[str]]] = {}
+        self.items: dict[int, dict[int, set[str | None]]] = {}
         for state, item, size in ends:
             while state > 0 and self.length[state] >= size:
                 at = self.items.setdefault(state, {}).setdefault(size, set())
@@ -93,7 +93,7 @@ class SuffixAutomaton:
             last = self.link[last]
         return short
 
-    def hits(self, words: list[int]) -> Iterator[tuple[int, int, set[str]]]:
+    def hits(self, words: list[int]) -> Iterator[tuple[int, int, set[str | None]]]:
         """(first word, past the last word, items) of every window that occurs in ``words``."""
         state, length = 0, 0
         for end, word in enumerate(words, 1):
@@ -111,7 +111,7 @@ class SuffixAutomaton:
                 if size <= length:
                     yield end - size, end, found
 
-    def find(self, hashes: np.ndarray, text_of: np.ndarray) -> Iterator[tuple[int, int, int, set[str]]]:
+    def find(self, hashes: np.ndarray, text_of: np.ndarray) -> Iterator[tuple[int, int, int, set[str | None]]]:
         """``hits`` in many texts at once, by word number in ``hashes``, led by the text's number."""
         if not len(self.vocabulary) or not len(hashes):
             return
@@ -141,7 +141,7 @@ def _mark_batches(batches: Iterator[pa.RecordBatch], automaton: Broadcast[Suffix
                     own[-1]["last"] = max(own[-1]["last"], end - 1)
                 else:
                     own.append({"first": start, "last": end - 1})
-                items[first + text] = found.union(items[first + text])
+                items[first + text] = (found - {None}).union(items[first + text])
         columns = dict(zip(names, batch.columns))
         columns["_spans"] = pa.array(spans, batch.schema.field("_spans").type)
         columns["_items"] = pa.array([sorted(x) for x in items], batch.schema.field("_items").type)
@@ -185,7 +185,7 @@ def _cut_batches(batches: Iterator[pa.RecordBatch], text_column: str) -> Iterato
 def _automata(items: DataFrame, item_column: str, text_column: str, window: int) -> Iterator[SuffixAutomaton]:
     """Automata of bounded size that together hold all items."""
     items = items.select(F.col(item_column).cast("string").alias("item"), F.col(text_column).cast("string").alias("text")
-                         ).where("item is not null and text is not null")
+                         ).where("text is not null")
     size = items.agg(F.sum(F.octet_length("text") / 4)).first()[0] or 0
     parts = int(size // WORDS_PER_AUTOMATON) + 1
     for part in range(parts):
@@ -203,7 +203,8 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int, text_column: s
     """``docs`` with n_words, n_hit and item_ids added, and hit words taken out of ``text_column``.
 
     A word is hit if it lies in an occurrence of ``window`` consecutive words of an item, or of a
-    whole shorter item.  ``item_ids`` are the items that occur, as sorted strings.  Words are runs
+    whole shorter item.  ``item_ids`` are the items that occur, as sorted strings; an item without an id
+    is hit and cut like the others, but has no place there.  Words are runs
     of letters and digits, ASCII capitals count as lower case, and null texts have no words.
     Texts without a hit stay as they are.  Columns of the added names are replaced.
     """

@@ -31,3 +31,10 @@ def test_passages_are_cut_and_full_copies_dropped(spark, odd_docs):
     assert sorted(r["doc_id"] for r in kept.collect()) == [1, 3, 4] and kept.columns == docs.columns
     assert find_overlaps(odd_docs, items, 10).where("n_hit > 0").count() == 0
     assert find_overlaps(odd_docs, items.limit(0), 10).count() == odd_docs.count() and find_overlaps(docs.limit(0), items, 10).count() == 0
+
+
+def test_items_without_an_id_are_cut_too(spark):
+    items = spark.createDataFrame([(None, "secret question"), ("q", "other question")], "item_id string, text string")
+    docs = spark.createDataFrame([(1, "A secret question here"), (2, "An other question, a secret question")], "doc_id long, text string")
+    got = [(r["text"], r["n_hit"], r["item_ids"]) for r in find_overlaps(docs, items, 10).orderBy("doc_id").collect()]
+    assert got == [("A  here", 2, []), ("An , a ", 4, ["q"])]
