@@ -134,7 +134,8 @@ def prove(records: DataFrame, part: str, order: str, digest: Column, received: C
     name = F.coalesce(F.concat(F.lit("="), F.col(part).cast("string")), F.lit(""))  # null before ''
     leaves = stage.table(records.select(name.alias("part"), F.col(order).alias("id"), digest.alias("node"),
                                         F.nullif(received, digest).alias("received")))
-    leaves = stage.table(numbered(stage, leaves, ["part"], ["id", "node"]))
+    leaves = numbered(stage, leaves, ["part"], ["id", "node"]).withColumn("id", F.col("id").cast("string")).drop("least")
+    leaves = stage.table(leaves)
 
     rounds = _reduced(stage, leaves)
     parts = rounds[-1].select(F.lit("").alias("part"), F.col("part").alias("name"), "node")
@@ -152,7 +153,6 @@ def prove(records: DataFrame, part: str, order: str, digest: Column, received: C
     for nodes in reversed(rounds[1:-1]):
         outer = stage.table(_blocks(nodes).cogroup(outer.groupBy("part", "place")).applyInPandas(_unfold_block, _OUTER))
 
-    id_type = records.schema[order].dataType.simpleString()
     proved = _blocks(leaves).cogroup(outer.groupBy("part", "place")).applyInPandas(
-        partial(_prove_block, root=root and root[0]), f"id {id_type}, {_PROVED}")
-    return proved.withColumnRenamed("id", order)
+        partial(_prove_block, root=root and root[0]), f"id string, {_PROVED}")
+    return proved.withColumn("id", F.col("id").cast(records.schema[order].dataType)).withColumnRenamed("id", order)
