@@ -18,11 +18,11 @@ class Stage:
         self._count = 0
         self._paths: list[tuple[DataFrame, str]] = []
 
-    def table(self, df: DataFrame) -> DataFrame:
-        """Write ``df`` and return it as read back."""
+    def table(self, df: DataFrame, **options: int | str) -> DataFrame:
+        """Write ``df`` and return it as read back; ``options`` are those of the Parquet writer."""
         path = f"{self._root}/{self._count}"
         self._count += 1
-        df.write.parquet(path)
+        df.write.options(**options).parquet(path)
         out = self._spark.read.schema(df.schema).parquet(path)
         self._paths.append((out, path))
         return out
