@@ -28,8 +28,8 @@ from duesight.llm.staging import Stage
 from duesight.llm.tables import read
 from duesight.session import ship_package
 
-PACK_BYTES = 8 << 20  # text of one batch; one longer document is a batch of its own
-SHARD_BYTES = 32 << 20  # text whose counts make up one shard
+PACK_BYTES = 4 << 20  # text of one batch; one longer document is a batch of its own
+SHARD_BYTES = 16 << 20  # text whose counts make up one shard
 TUNING_SHARE = 20  # one training document in so many is deleted from the counts to learn the weights
 COUNTED, TUNING, UNSEEN = range(3)
 
