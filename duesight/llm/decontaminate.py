@@ -126,27 +126,25 @@ class SuffixAutomaton:
 
 
 def _mark_batches(batches: Iterator[pa.RecordBatch], automaton: Broadcast[SuffixAutomaton]) -> Iterator[pa.RecordBatch]:
-    """Add the finds of one automaton to the last two columns, hit spans and items."""
+    """Add the finds of one automaton to hit spans and items; large batches are worked through in slices."""
     for batch in batches:
-        names = batch.schema.names
-        spans, items = (batch.column(names.index(c)).to_pylist() for c in ("_spans", "_items"))
-        counts = []
-        for first, rows, data, offsets in pieces(batch.column(names.index("_text"))):
+        for at, rows, data, offsets in pieces(batch["text"]):
+            part = batch.slice(at, rows)
+            spans, items = part["spans"].to_pylist(), part["items"].to_pylist()
             words = Words(data, offsets, LETTERS_DIGITS)
-            counts.append(words.count)
             for text, start, end, found in automaton.value.find(words.hashes(), words.text_of()):
-                own = spans[first + text]
+                own = spans[text]
                 start, end = start - int(words.first[text]), end - int(words.first[text])
                 if own and own[-1]["first"] <= start <= own[-1]["last"] + 1:
                     own[-1]["last"] = max(own[-1]["last"], end - 1)
                 else:
                     own.append({"first": start, "last": end - 1})
-                items[first + text] = (found - {None}).union(items[first + text])
-        columns = dict(zip(names, batch.columns))
-        columns["_spans"] = pa.array(spans, batch.schema.field("_spans").type)
-        columns["_items"] = pa.array([sorted(x) for x in items], batch.schema.field("_items").type)
-        columns["_words"] = pa.array(np.concatenate([np.empty(0, np.int64), *counts]), pa.int64())
-        yield pa.RecordBatch.from_arrays([columns[c] for c in names], names=names)
+                items[text] = (found - {None}).union(items[text])
+            columns = dict(zip(part.schema.names, part.columns))
+            columns["spans"] = pa.array(spans, columns["spans"].type)
+            columns["items"] = pa.array([sorted(x) for x in items], columns["items"].type)
+            columns["words"] = pa.array(words.count, pa.int64())
+            yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
 
 
 def _merged(spans: list[dict[str, int]]) -> list[tuple[int, int]]:
@@ -160,26 +158,26 @@ def _merged(spans: list[dict[str, int]]) -> list[tuple[int, int]]:
     return merged
 
 
-def _cut_batches(batches: Iterator[pa.RecordBatch], text_column: str) -> Iterator[pa.RecordBatch]:
-    """Count hit words and take them out of ``text_column``."""
+def _cut_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count hit words and take them out of the texts; slices of a batch without any pass as they are."""
     for batch in batches:
-        columns = dict(zip(batch.schema.names, batch.columns))
-        texts, hit = columns["_text"].to_pylist(), np.zeros(len(batch), dtype=np.int64)
-        for i, spans in enumerate(columns["_spans"].to_pylist()):
-            if not spans:
-                continue
-            data = texts[i].encode()
-            words = Words(np.frombuffer(data, np.uint8), np.array([0, len(data)]), LETTERS_DIGITS)
-            kept, at = [], 0
-            for first, end in _merged(spans):
-                hit[i] += end - first
-                kept.append(data[at:words.start[first]])
-                at = int(words.end[end - 1])
-            texts[i] = b"".join([*kept, data[at:]]).decode()
-        columns["_hit"] = pa.array(hit)
-        if text_column in columns:
-            columns[text_column] = pa.array(texts, columns[text_column].type)
-        yield pa.RecordBatch.from_arrays([columns[c] for c in batch.schema.names], names=batch.schema.names)
+        for at, rows, data, offsets in pieces(batch["text"]):
+            part = batch.slice(at, rows)
+            columns, all_spans = dict(zip(part.schema.names, part.columns)), part["spans"].to_pylist()
+            if any(all_spans):
+                texts, hit = columns["text"].to_pylist(), np.zeros(rows, dtype=np.int64)
+                for i, spans in enumerate(all_spans):
+                    if not spans:
+                        continue
+                    text = data[offsets[i]:offsets[i + 1]]
+                    words, kept, at = Words(text, np.array([0, len(text)]), LETTERS_DIGITS), [], 0
+                    for first, last in _merged(spans):
+                        hit[i] += last - first
+                        kept.append(text[at:words.start[first]].tobytes())
+                        at = int(words.end[last - 1])
+                    texts[i] = b"".join([*kept, text[at:].tobytes()]).decode()
+                columns["hit"], columns["text"] = pa.array(hit), pa.array(texts, columns["text"].type)
+            yield pa.RecordBatch.from_arrays([*columns.values()], names=[*columns])
 
 
 def _automata(items: DataFrame, item_column: str, text_column: str, window: int) -> Iterator[SuffixAutomaton]:
@@ -211,16 +209,17 @@ def find_overlaps(docs: DataFrame, items: DataFrame, window: int, text_column: s
     spark = docs.sparkSession
     ship_package(spark)
     added = ("n_words", "n_hit", "item_ids")
-    kept = [F.col(f"`{c}`") for c in docs.columns if c not in added]
-    row = docs.select(*kept, F.coalesce(F.col(f"`{text_column}`").cast("string"), F.lit("")).alias("_text"),
-                      F.lit(0).cast("long").alias("_words"), F.lit(0).cast("long").alias("_hit"),
-                      F.array().cast("array<struct<first: bigint, last: bigint>>").alias("_spans"),
-                      F.array().cast("array<string>").alias("_items"))
+    kept = [c for c in docs.columns if c not in added]
+    own = [F.col(f"`{c}`").alias("text" if c == text_column else f"own{i}") for i, c in enumerate(kept)]
+    row = docs.select(*own, F.lit(0).cast("long").alias("words"), F.lit(0).cast("long").alias("hit"),
+                      F.array().cast("array<struct<first: bigint, last: bigint>>").alias("spans"),
+                      F.array().cast("array<string>").alias("items")).withColumn("text", F.col("text").cast("string"))
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in row.schema])
     for automaton in _automata(items, item_column, item_text_column, window):
         row = row.mapInArrow(partial(_mark_batches, automaton=spark.sparkContext.broadcast(automaton)), schema)
-    row = row.mapInArrow(partial(_cut_batches, text_column=text_column), schema)
-    return row.select(*kept, F.col("_words").alias("n_words"), F.col("_hit").alias("n_hit"), F.col("_items").alias("item_ids"))
+    row = row.mapInArrow(_cut_batches, schema)
+    return row.select(*[F.col(a).alias(b) for a, b in zip(row.columns, kept)], F.col("words").alias("n_words"),
+                      F.col("hit").alias("n_hit"), F.col("items").alias("item_ids"))
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, window: int, max_share: float, **columns: str) -> DataFrame:

@@ -137,29 +137,25 @@ def _merged(places: np.ndarray, size: int) -> list[tuple[int, int]]:
 _SPANS = T.ArrayType(T.StructType([T.StructField("first", T.IntegerType()), T.StructField("last", T.IntegerType())]))
 
 
-def _cut_batches(batches: Iterator[pa.RecordBatch], text_column: str, min_words: int) -> Iterator[pa.RecordBatch]:
+def _cut_batches(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator[pa.RecordBatch]:
+    """Take the passages that start at ``places`` out of the texts; large batches are worked through in slices."""
     for batch in batches:
-        columns = dict(zip(batch.schema.names, batch.columns))
-        places, texts = columns.pop("_places"), columns[text_column].to_pylist()
-        counts, spans = np.zeros(len(batch), dtype=np.int64), [None] * len(batch)
-        for first, rows, data, offsets in pieces(columns[text_column]):
-            words = Words(data, offsets, LETTERS_DIGITS)
-            counts[first:first + rows] = words.count
-            for text in range(rows):
-                if not places[first + text].is_valid:
-                    continue
-                spans[first + text] = _merged(places[first + text].values.to_numpy(), min_words)
-                kept, at = [], int(offsets[text])
-                for start, end in spans[first + text]:
-                    kept.append(data[at:words.start[words.first[text] + start]].tobytes())
-                    at = int(words.end[words.first[text] + end - 1])
-                texts[first + text] = b"".join([*kept, data[at:offsets[text + 1]].tobytes()]).decode()
-        columns[text_column] = pa.array(texts, pa.string())
-        found = [None if own is None else [{"first": a, "last": b} for a, b in own] for own in spans]
-        yield pa.RecordBatch.from_arrays(
-            [*columns.values(), pa.array(counts),
-             pa.array(found, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))],
-            names=[*columns, "_count", "_spans"])
+        for at, rows, data, offsets in pieces(batch["text"]):
+            columns = dict(zip(batch.schema.names, batch.slice(at, rows).columns))
+            places, spans, words = columns.pop("places"), [None] * rows, Words(data, offsets, LETTERS_DIGITS)
+            if places.null_count < rows:
+                texts = columns["text"].to_pylist()
+                for text in np.flatnonzero(places.is_valid().to_numpy(zero_copy_only=False)).tolist():
+                    merged, kept, at = _merged(places[text].values.to_numpy(), min_words), [], int(offsets[text])
+                    for start, end in merged:
+                        kept.append(data[at:words.start[words.first[text] + start]].tobytes())
+                        at = int(words.end[words.first[text] + end - 1])
+                    texts[text] = b"".join([*kept, data[at:offsets[text + 1]].tobytes()]).decode()
+                    spans[text] = [{"first": a, "last": b} for a, b in merged]
+                columns["text"] = pa.array(texts, pa.string())
+            found = pa.array(spans, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
+            yield pa.RecordBatch.from_arrays([*columns.values(), pa.array(words.count), found],
+                                             names=[*columns, "count", "spans"])
 
 
 def cut_repeats(docs: DataFrame, min_words: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -176,8 +172,7 @@ def cut_repeats(docs: DataFrame, min_words: int, id_column: str = "doc_id", text
     compared = min_words - SPREAD + 1
     stage = Stage(docs.sparkSession)
     ship_package(docs.sparkSession)
-    added = ("n_words", "n_repeated", "repeats")
-    docs = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in added])
+    kept = [c for c in docs.columns if c not in ("n_words", "n_repeated", "repeats")]
     key = F.xxhash64(F.col(id_column), F.col(text_column)).alias("key")
     texts = docs.select(key, F.col(text_column).cast("string").alias("text"))
 
@@ -186,16 +181,17 @@ def cut_repeats(docs: DataFrame, min_words: int, id_column: str = "doc_id", text
     matches = _matches(stage, suffixes, ("key", "place", "other_key", "other_place"))
     stage.drop(suffixes)
     repeated = _extended(stage, texts, matches, min_words)
-    repeated = repeated.groupBy(F.col("key").alias("_key")).agg(F.collect_list("place").alias("_places"))
+    repeated = repeated.groupBy("key").agg(F.collect_list("place").alias("places"))
 
-    rows = docs.withColumn("_key", key).join(repeated, "_key", "left").select(*docs.columns, "_places")
-    rows = rows.withColumn(text_column, F.col(text_column).cast("string"))
+    own = ["text" if c == text_column else f"own{i}" for i, c in enumerate(kept)]
+    rows = docs.select(key, *[F.col(f"`{c}`").alias(name) for c, name in zip(kept, own)]).join(repeated, "key", "left")
+    rows = rows.select(*own, "places").withColumn("text", F.col("text").cast("string"))
     schema = T.StructType([T.StructField(f.name, f.dataType) for f in rows.schema[:-1]]
-                          + [T.StructField("_count", T.LongType()), T.StructField("_spans", _SPANS)])
-    cut = rows.mapInArrow(partial(_cut_batches, text_column=text_column, min_words=min_words), schema)
-    return cut.select(*docs.columns, F.col("_count").alias("n_words"), F.aggregate(
-        "_spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"]).alias("n_repeated"),
-        F.col("_spans").alias("repeats"))
+                          + [T.StructField("count", T.LongType()), T.StructField("spans", _SPANS)])
+    cut = rows.mapInArrow(partial(_cut_batches, min_words=min_words), schema)
+    return cut.select(*[F.col(a).alias(b) for a, b in zip(own, kept)], F.col("count").alias("n_words"), F.aggregate(
+        "spans", F.lit(0).cast("long"), lambda n, s: n + s["last"] - s["first"]).alias("n_repeated"),
+        F.col("spans").alias("repeats"))
 
 
 MIN_WORDS = 50
