@@ -135,8 +135,8 @@ def _looked_up(pack: pa.Table, answers: pa.Table, column: str) -> tuple[np.ndarr
     tokens, pairs, lengths = _tokens(pack["texts"].combine_chunks().flatten())
     answers = answers.sort_by("shard")
     counts = pa.concat_arrays([c.flatten() for c in answers[column].chunks]).to_numpy()
-    keys = np.unique(np.concatenate([tokens, pairs]))
-    own, both = counts[np.searchsorted(keys, tokens)], counts[np.searchsorted(keys, pairs)]
+    keys, place = np.unique(np.concatenate([tokens, pairs]), return_inverse=True)
+    own, both = np.split(counts[place], 2)
     before = np.append(counts[np.searchsorted(keys, _END | _ONE)], own[:-1])
     return own, before, both, lengths
 
