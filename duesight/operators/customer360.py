@@ -50,6 +50,11 @@ def features_from_stats(stats: DataFrame, wa_anchor: Column | None = None,
         wa_anchor = anchor(stats, "wa_last")
     if call_anchor is None:
         call_anchor = anchor(stats, "cp_last", "cb_last")
+    return feature_columns(borrowers(stats), wa_anchor, call_anchor)
+
+
+def feature_columns(stats: DataFrame, wa_anchor: Column, call_anchor: Column, keep: tuple[str, ...] = ()) -> DataFrame:
+    """customer-360 columns of every row of four-log statistics, after the columns in ``keep``."""
     overall_anchor = latest(wa_anchor, call_anchor)
 
     wa_cols = whatsapp_columns(wa_anchor)
@@ -64,8 +69,8 @@ def features_from_stats(stats: DataFrame, wa_anchor: Column | None = None,
     human_last = latest("cp_last", "cb_last")
     last = latest("wa_last", human_last)
 
-    wide = borrowers(stats).select(
-        KEY, last.alias("last_interaction_time"),
+    wide = stats.select(
+        *keep, KEY, last.alias("last_interaction_time"),
         *[c for c, n in zip(wa_filled, wa_names) if n != "whatsapp_last_message_date"],
         *sms_cols, *cp[:5], *cb[:5],
         _zero(days_between(human_last, call_anchor)).alias("human_calls_days_since_last_interaction"),
@@ -80,7 +85,7 @@ def features_from_stats(stats: DataFrame, wa_anchor: Column | None = None,
          + (F.col("ai_sms_total_activities") > 0).cast("int")
          + (human_calls > 0).cast("int")).alias("number_of_active_channels"),
         "days_since_last_interaction",
-    ).select(*CUSTOMER_360_COLUMNS)
+    ).select(*keep, *CUSTOMER_360_COLUMNS)
 
 
 def customer_360(whatsapp: DataFrame, sms: DataFrame, calls_placed: DataFrame,

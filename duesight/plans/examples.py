@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from duesight.operators import bins, encoding, folds
+from duesight.operators import as_of, bins, encoding, folds
 from duesight.operators.customer360 import CUSTOMER_360_COLUMNS
 from duesight.plans import features
 from duesight.plans.matrix import build_matrix
@@ -50,6 +51,24 @@ def join_features(spark: SparkSession, root: str) -> DataFrame:
     return ex.join(c360, "lead_code", "left").select("id", "split", *CUSTOMER_360_COLUMNS)
 
 
+def timed_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Every example with the time at which its action was suggested, null if that isn't known."""
+    t = Tables(spark, root)
+    times = (t.train_action_times.select("id", F.lit("train").alias("split"), "suggested_at")
+             .unionByName(t.test_action_times.select("id", F.lit("test").alias("split"), "suggested_at")))
+    return encoding.examples(t.train_actions, t.test_actions).join(times, ["id", "split"], "left")
+
+
+def features_as_of_action(spark: SparkSession, root: str) -> DataFrame:
+    """Each example's engagement features from contacts before its action was suggested.
+
+    A model that learns from these can't see how the borrower was contacted afterwards.
+    """
+    t = Tables(spark, root)
+    rows = timed_examples(spark, root).select("id", "split", "lead_code", "suggested_at")
+    return as_of.features_before(rows, "suggested_at", t.whatsapp_activity, t.call_placed, t.teleco_callback)
+
+
 def model_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Identical, name-sorted feature vectors for train and test examples."""
     matrix, _ = build_matrix(static_frame(spark, root), features.customer_360(spark, root))

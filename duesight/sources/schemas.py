@@ -31,6 +31,11 @@ TEST_ACTIONS = T.StructType([
     T.StructField("suggested_action", T.StringType()),
 ])
 
+ACTION_TIMES = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("suggested_at", T.TimestampNTZType()),
+])
+
 WHATSAPP_ACTIVITY = T.StructType([
     T.StructField("lead_code", T.StringType()),
     T.StructField("sent_at", T.TimestampNTZType()),
@@ -75,6 +80,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "lead_meta": LEAD_META,
     "train_actions": TRAIN_ACTIONS,
     "test_actions": TEST_ACTIONS,
+    "train_action_times": ACTION_TIMES,
+    "test_action_times": ACTION_TIMES,
     "whatsapp_activity": WHATSAPP_ACTIVITY,
     "ai_sms_callback": AI_SMS_CALLBACK,
     "call_placed": CALL_PLACED,

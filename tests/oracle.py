@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("lead_meta", "train_actions", "test_actions", "whatsapp_activity", "ai_sms_callback",
+TABLES = ("lead_meta", "train_actions", "test_actions", "train_action_times", "test_action_times", "whatsapp_activity", "ai_sms_callback",
           "call_placed", "teleco_callback", "field_visits", "action_costs")
 
 
