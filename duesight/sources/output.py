@@ -8,8 +8,11 @@ instead of being deleted.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from duesight.session import work_path
 
 _WRITTEN: set[str] = set()
 
@@ -27,3 +30,10 @@ def write(df: DataFrame, path: str, fmt: str = "parquet", **options: str) -> Non
         writer = writer.option(k, v)
     writer.save(path)
     _WRITTEN.add(key)
+
+
+def working_table(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder and read back, for jobs that go through it many times."""
+    path = work_path(spark, f"table-{uuid.uuid4().hex}")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
