@@ -100,3 +100,10 @@ def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
     strata = bins.quantile_bins(Tables(spark, root).train_actions)
     return folds.stratified_folds(strata, "bin", k=5, seed=42)
 
+
+
+def borrower_folds(spark: SparkSession, root: str) -> DataFrame:
+    """Five folds balanced within each target bin that keep all rows of a borrower together."""
+    train = Tables(spark, root).train_actions
+    strata = bins.quantile_bins(train).select("id", F.col("bin").alias("stratum"))
+    return folds.group_folds(train.select("id", "lead_code").join(strata, "id"), "lead_code", "stratum")
