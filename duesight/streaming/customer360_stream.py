@@ -2,18 +2,15 @@
 
 The logs are read as append-only file streams with declared schemas.  Every
 row becomes its contribution to the per-borrower statistics (counts, sums,
-maxima), the four streams are unioned, and one streaming aggregation by
-lead_code keeps the statistics in Spark's state store.  The null key is a
-group of its own, so the recency anchors follow every row seen so far.
+maxima), and the four streams are unioned.  Each micro-batch is merged into
+the stored table of :mod:`duesight.plans.upsert` under its batch id, so it
+writes only the buckets of borrowers it touches, and one replayed after a
+restart changes nothing.
 
 No watermark is set: late rows (event time before rows already processed)
-count like any other, and the state holds one row per borrower, not per
-event.  After each micro-batch the statistics are written as a new version
-keyed by the batch id, then recorded in a ledger; a batch replayed after a
-restart is skipped when the ledger already holds it, and otherwise written
-to a fresh version, so it is recorded once and nothing is overwritten.  Rates,
-averages and recency are derived from the latest version when the table is
-read, so they reach their batch values once all rows have arrived.
+count like any other, and the stream itself keeps no state.  Rates, averages
+and recency are derived when the table is read, so they reach their batch
+values once all rows have arrived.
 """
 
 from __future__ import annotations
@@ -22,20 +19,17 @@ import os
 import uuid
 from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from duesight.operators.customer360 import features_from_stats
-from duesight.session import work_path
 from duesight.operators.stats import (
-    call_contribution, merge_expressions, sms_contribution, stat_columns, whatsapp_contribution,
+    aggregate_stats, call_contribution, sms_contribution, whatsapp_contribution,
 )
+from duesight.plans.upsert import FeatureStore
+from duesight.session import work_path
 from duesight.sources.schemas import SCHEMAS
 from duesight.sources.tables import conform
 
-KEY = "lead_code"
 STREAM_LOGS = ("whatsapp_activity", "ai_sms_callback", "call_placed", "teleco_callback")
 
 
@@ -66,51 +60,32 @@ def contribution_stream(streams: dict[str, DataFrame]) -> DataFrame:
 
 
 class StreamingFeatureTable:
-    """Streaming customer-360 statistics with versioned, ledgered output."""
+    """A stored customer-360 table that follows the log streams."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root.rstrip("/")
-        self.checkpoint = f"{self.root}/checkpoint"
-        self.ledger_path = f"{self.root}/ledger"
-
-    def _ledger(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.ledger_path)
-        except AnalysisException:
-            return None
-
-    def _write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        ledger = self._ledger()
-        if ledger is not None and ledger.where(F.col("batch_id") == batch_id).limit(1).count():
-            return
-        path = f"{self.root}/versions/{batch_id:09d}-{uuid.uuid4().hex[:8]}"
-        batch.write.parquet(path)
-        (self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string")
-         .coalesce(1).write.mode("append").parquet(self.ledger_path))
+        self.checkpoint = f"{root.rstrip('/')}/checkpoint"
+        self.store = FeatureStore(spark, f"{root.rstrip('/')}/table")
+
+    def _merge_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.store.merge(batch_id, aggregate_stats(batch))
 
     def start(self, sources: dict[str, str], max_files: int | None = None,
               available_now: bool = True) -> StreamingQuery:
         """Start the stream over the log folders in ``sources`` (log name -> folder)."""
         streams = {name: log_stream(self.spark, path, name, max_files)
                    for name, path in sources.items()}
-        contrib = contribution_stream(streams)
-        stats = contrib.groupBy(KEY).agg(*merge_expressions(stat_columns(contrib)))
-        writer = (stats.writeStream.outputMode("complete")
+        writer = (contribution_stream(streams).writeStream
                   .option("checkpointLocation", self.checkpoint)
-                  .foreachBatch(self._write_batch))
+                  .foreachBatch(self._merge_batch))
         writer = writer.trigger(availableNow=True) if available_now else writer
         return writer.start()
 
-    def stats(self) -> DataFrame:
-        ledger = self._ledger()
-        if ledger is None:
-            raise ValueError(f"no micro-batch written under {self.root}")
-        latest = ledger.orderBy(F.desc("batch_id")).first()
-        return self.spark.read.parquet(latest["path"])
+    def stats(self) -> DataFrame | None:
+        return self.store.stats()
 
     def features(self) -> DataFrame:
-        return features_from_stats(self.stats())
+        return self.store.features()
 
 
 def customer_360_stream(spark: SparkSession, root: str, out_root: str | None = None,

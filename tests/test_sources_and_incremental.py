@@ -86,6 +86,20 @@ def test_upsert_equals_rebuild_and_ignores_replays(spark, sf0001):
     assert same_rows(store.features(), rebuilt)
 
 
+def test_a_batch_writes_only_the_buckets_it_touches(spark, sf0001):
+    logs = _logs(spark, sf0001)
+    store = FeatureStore(spark, os.path.join(tempfile.mkdtemp(prefix="upsert-test-"), "c360"), buckets=16)
+    store.apply(0, logs)
+    one = logs["whatsapp_activity"].where("lead_code is not null").limit(1).collect()
+    extra = {"whatsapp_activity": spark.createDataFrame(one * 3, logs["whatsapp_activity"].schema)}
+    store.apply(1, extra)
+    first, second = (row["folders"] for row in store.applied())
+    assert len(first) == 16 and sum(first[b] != second[b] for b in first) == 1
+    total = "whatsapp_total_messages"
+    before = customer_360(*[logs[n] for n in LOGS]).where(F.col("lead_code") == one[0]["lead_code"]).first()[total]
+    assert store.features().where(F.col("lead_code") == one[0]["lead_code"]).first()[total] == before + 3
+
+
 def test_stream_resumes_and_matches_batch(spark, sf0001):
     logs = _logs(spark, sf0001)
     src = tempfile.mkdtemp(prefix="stream-src-")
