@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from duesight.functions.expressions import duration_value, log_amount
-from duesight.operators import customer360, profiles, quality, rollups, visits
+from duesight.operators import customer360, profiles, quality, rollups, visit_places, visits
 from duesight.operators.stats import log_stats
 from duesight.sources import output
 from duesight.sources.schemas import TIME_COLUMNS
@@ -212,6 +212,11 @@ def visit_location(spark: SparkSession, root: str) -> DataFrame:
     return visits.visit_location(Tables(spark, root).field_visits)
 
 
+def usual_visit_place(spark: SparkSession, root: str) -> DataFrame:
+    """The place where each borrower is visited most, unmoved by second homes and faulty positions."""
+    return visit_places.usual_visit_place(Tables(spark, root).field_visits)
+
+
 def remark_keyword_flags(spark: SparkSession, root: str) -> DataFrame:
     """Keyword flags from field-visit remarks per borrower."""
     return visits.remark_keyword_flags(Tables(spark, root).field_visits)
