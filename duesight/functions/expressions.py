@@ -17,7 +17,7 @@ SMS_DELIVERED = "DELIVERED"
 
 # Text that reads as a decimal number: optional sign, digits with an optional
 # fraction (or a bare fraction), optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Field values read as missing by the CSV exports' producer: the empty string
 # and these tokens, matched exactly.
@@ -54,17 +54,17 @@ def funnel_flags(status: str | Column = "status") -> list[Column]:
 
 def strip_ws(c: str | Column) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.regexp_replace(_col(c), r"^\s+|\s+\z", "")
 
 
 def duration_value(c: str | Column = "duration") -> Column:
     """Call duration text as a number; anything that is not a decimal number is 0.
 
-    Never null.  ``NaN``, ``inf``, ``1,204`` and ``00:01:05`` give 0 because
+    Never null, whatever stands at the end of the text.  ``NaN``, ``inf``, ``1,204`` and ``00:01:05`` give 0 because
     they fail the pattern; the cast only sees text the pattern accepts.
     """
     text = strip_ws(c)
-    return F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")).otherwise(F.lit(0.0))
+    return F.coalesce(F.when(text.rlike(DECIMAL_PATTERN), text.try_cast("double")), F.lit(0.0))
 
 
 def safe_ratio(numerator: str | Column, denominator: str | Column) -> Column:

@@ -13,12 +13,14 @@ from duesight.operators.stats import KEY
 def log_quality(df: DataFrame, name: str, time_col: str | None) -> DataFrame:
     """One row: rows, null keys, null times and exact repeated rows of one log.
 
-    Repeats are counted by grouping on every column (nulls compare equal in
-    grouping), so exact duplicates collapse during partial aggregation and
-    only distinct rows cross the shuffle.
+    Repeats are counted by grouping on a 128-bit hash of the whole row (nulls
+    compare equal), so exact duplicates collapse during partial aggregation and
+    no long texts cross the shuffle.
     """
     null_time = F.col(time_col).isNull() if time_col else F.lit(False)
-    per_row = df.groupBy(*df.columns).agg(
+    nulls = [F.col(c).isNull() for c in df.columns]
+    row = [F.xxhash64(*df.columns, *nulls).alias("one"), F.xxhash64(F.lit(1), *reversed(df.columns), *nulls).alias("two")]
+    per_row = df.groupBy(*row).agg(
         F.count(F.lit(1)).alias("n"),
         F.first(F.col(KEY).isNull()).alias("null_key"),
         F.first(null_time).alias("null_time"),

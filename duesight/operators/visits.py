@@ -54,16 +54,23 @@ def parsed_transcript(text: str | Column = "transcript_json") -> tuple[Column, C
 
     Valid means the whole text parses as one JSON object.  The parser stops at the end of the
     first value, so the text is put inside an array and an object: text after the value, or a
-    second value, breaks one of them.
+    second value, breaks one of them.  The variant parser takes no object that repeats a name, so
+    those are read by the plain JSON functions; control characters, which these allow within
+    strings, make such a text invalid.
     """
     raw = F.col(text) if isinstance(text, str) else text
-    listed = F.try_parse_json(F.concat(F.lit("["), raw, F.lit("]")))
-    held = F.try_parse_json(F.concat(F.lit('{"v":'), raw, F.lit("}")))
+    in_list, in_object = F.concat(F.lit("["), raw, F.lit("]")), F.concat(F.lit('{"v":'), raw, F.lit("}"))
+    listed, held = F.try_parse_json(in_list), F.try_parse_json(in_object)
     doc = F.try_variant_get(held, "$.v", "variant")
-    valid = F.coalesce(listed.isNotNull() & F.startswith(F.schema_of_variant(doc), F.lit("OBJECT")), F.lit(False))
-    intent = F.when(valid, F.upper(strip_ws(F.try_variant_get(doc, "$.intent", "string"))))
-    sentiment = F.when(valid, F.upper(strip_ws(F.try_variant_get(doc, "$.sentiment", "string"))))
-    return valid, intent, sentiment
+    parsed = F.coalesce(listed.isNotNull() & F.startswith(F.schema_of_variant(doc), F.lit("OBJECT")), F.lit(False))
+    repeats_name = F.coalesce(raw.rlike(r"^ *\{[^\x00-\x1f]*\z") & (F.json_array_length(in_list) == 1)
+                              & F.json_object_keys(in_object).isNotNull(), F.lit(False))
+
+    def field(name: str) -> Column:
+        value = F.when(parsed, F.try_variant_get(doc, f"$.{name}", "string")).when(repeats_name, F.get_json_object(raw, f"$.{name}"))
+        return F.upper(strip_ws(value))
+
+    return parsed | repeats_name, field("intent"), field("sentiment")
 
 
 def transcript_signals(callbacks: DataFrame) -> DataFrame:

@@ -6,11 +6,14 @@ Each job takes a session and the folder holding the tables
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from duesight.functions.expressions import duration_value, log_amount
 from duesight.operators import customer360, profiles, quality, rollups, visit_places, visits
 from duesight.operators.stats import log_stats
+from duesight.session import work_path
 from duesight.sources import output
 from duesight.sources.schemas import TIME_COLUMNS
 from duesight.sources.tables import Tables
@@ -237,9 +240,9 @@ def log_quality_report(spark: SparkSession, root: str) -> DataFrame:
     })
 
 
-def customer_360_table(spark: SparkSession, root: str, out_path: str) -> DataFrame:
-    """Build the customer-360 table and write it as Parquet at ``out_path``."""
-    df = customer_360(spark, root)
+def customer_360_table(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
+    """Build the customer-360 table and write it as Parquet at ``out_path``, by default a new folder of the shared one."""
+    df, out_path = customer_360(spark, root), out_path or work_path(spark, f"customer_360-{uuid.uuid4().hex}")
     output.write(df, out_path)
     return spark.read.parquet(out_path)
 

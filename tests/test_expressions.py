@@ -18,6 +18,12 @@ def values(spark, rows, schema, expr):
     return [r[0] for r in df.select(expr).collect()]
 
 
+def test_duration_is_never_null(spark):
+    texts = ["5\u0085", "5\n", "5 \u2028", "7", None]
+    got = values(spark, [(t,) for t in texts], "d string", duration_value("d"))
+    assert None not in got and got[3] == 7.0
+
+
 def test_duration_value(spark):
     texts = [" 12 ", "1e2", "-3", "1d", "NaN", "00:01:05", "1,000", None, "", "inf", "12.5",
              "unknown", "\t7\n"]

@@ -58,6 +58,14 @@ def test_csv_export_round_trip(spark):
         csv.read_csv_export(spark, bad, SCHEMAS["teleco_callback"]).collect()
 
 
+def test_line_breaks_inside_quotes(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="csv-test-"), "export.csv")
+    with open(path, "w") as fh:  # made up for the test
+        fh.write('lead_code,status\nA,"two\nlines"\nB,sent\n')
+    rows = csv.read_csv_export(spark, path, SCHEMAS["ai_sms_callback"], line_breaks=True).collect()
+    assert [tuple(r) for r in rows] == [("A", "two\nlines"), ("B", "sent")]
+
+
 def test_write_csv_replaces_output(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="sink-test-"), "submission")
     first = spark.createDataFrame([(1, 0.5), (2, 0.25)], "id bigint, TARGET double")

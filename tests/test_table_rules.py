@@ -24,7 +24,9 @@ def test_repeated_metadata_fails_without_reading_it(spark):
 @pytest.mark.parametrize("text, valid", [
     ('{"intent":"DISPUTE"}', True), ('\n {"intent":"DISPUTE"} ', True), ("{}", True),
     ('{"intent":"DISPUTE"} junk', False), ('{"a":1},{"b":2}', False), ('{"a":1}{"b":2}', False), ("[1]", False),
-    ("1", False), ('{"intent":', False), ("", False), (None, False)])
+    ("1", False), ('{"intent":', False), ("", False), (None, False),
+    ('{"intent":"DISPUTE","x":1,"x":2}', True), ('{"x":1,"x":2} junk', False), ('{"x":1,"x":2},{}', False),
+    ('{"x":1,"x":2}] junk', False), ('{"x":1,"x":2}} junk', False), ('{"x":1,"x":', False)])
 def test_transcript_is_one_whole_object(spark, text, valid):
     row = spark.createDataFrame([(text,)], "t string").select(*visits.parsed_transcript("t")).first()
     assert row[0] is valid
