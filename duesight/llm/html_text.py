@@ -29,7 +29,7 @@ _RAW = "script|style|template|noscript|textarea|select|svg|math|iframe|object|ca
 _TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({_RAW})\b[^>]*+>.*?(?:</\1\s*>|\Z)|<[!?][^>]*+>"
     r"""|<(/?)([a-z][a-z0-9:-]*+)((?:[^>"']|"[^"]*+"|'[^']*+')*+)>""", re.S | re.I)
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 # Elements within a line of text: they don't end a block.
 _INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q s samp small "
@@ -50,6 +50,13 @@ _OTHER_ARTICLES = frozenset(
     "replies reply sponsor sponsored taboola widget".split())
 # Beside one of these a word tells how a wrapper is laid out, as in "has-sidebar".
 _LAYOUT = frozenset("has with without no layout enabled disabled open closed".split())
+# Words that, in a name within an article, leave it standing for the other content: "share-buttons", not "search-algorithms".
+_PARTS_OF_PAGES = frozenset(
+    "area bar block box button buttons container content inner item items label link links list outer post posts row section "
+    "slot text title top bottom left right wrap wrapper unit js the".split())
+# Within an article these name parts of the article.
+_OWN_PARTS = frozenset("header masthead".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # What an opening tag closes if it is still open.
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"),
            "th": ("td", "th"), "option": ("option",)}
@@ -60,14 +67,23 @@ _PUNCTUATION = re.compile(r"[.,;:!?…。，、；：！？]")
 _THRESHOLD = 0.1
 
 
-def _named(attributes: str) -> set[str]:
-    """Words for other content in the names of an element, without those that describe a layout."""
+def _named(attributes: str, in_article: bool) -> set[str]:
+    """Words for other content in the names of an element, without those that describe a layout.
+
+    Within an article a name counts only if it stands for the element itself.  An id there is mostly the
+    place a link leads to, such as a section about search.
+    """
     words = set()
-    for found in _NAMES.findall(attributes):
+    for attribute, *found in _NAMES.findall(attributes):
         for name in "".join(found).lower().split():
             parts = re.split("[_-]+", name)
-            if _LAYOUT.isdisjoint(parts) and parts[:2] != ["content", "sidebar"]:
-                words.update(_OTHER_NAMES.intersection(parts))
+            if not _LAYOUT.isdisjoint(parts) or parts[:2] == ["content", "sidebar"]:
+                continue
+            own = _OTHER_NAMES.intersection(parts)
+            if in_article:
+                own = own - _OWN_PARTS if _PARTS_OF_PAGES.union(own).issuperset(parts) else set()
+                own = own & _OTHER_ARTICLES if attribute.lower() == "id" else own
+            words.update(own)
     return words
 
 
@@ -82,7 +98,7 @@ def _other(tag: str, attributes: str, around: int, in_article: bool) -> int:
         return around
     if tag in _OTHER_TAGS or tag == "header" and not in_article:
         return 1 if tag == "form" else 2
-    words = _named(attributes) if "=" in attributes else ()
+    words = _named(attributes, in_article) if "=" in attributes and not (in_article and tag in _HEADINGS) else ()
     return max(around, (1 if _OTHER_ARTICLES.isdisjoint(words) else 2) if words else 0)
 
 
@@ -149,7 +165,10 @@ def _home(path: tuple[str, ...], best: tuple[str, ...]) -> tuple[str, ...]:
 
 
 def _scores(found: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[str, ...], float]:
-    """Smoothed and fused ratio of every path, less the share of its text that is links."""
+    """Smoothed and fused ratio of every path, less the share of its text that is links.
+
+    Links take nothing from an article's own text, nor from headings beside it.
+    """
     length, marks, count, whole = defaultdict(int), defaultdict(int), defaultdict(int), defaultdict(int)
     for path, text, linked in found:
         length[path] += max(0, len(text) - linked)
@@ -168,8 +187,9 @@ def _scores(found: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[str, ..
         home_level[homes[path]] += length[path] * fused[path]
     mean = {path: level[path] / weight[path] if weight[path] else 0.0 for path in weight}
     home_mean = {home: home_level[home] / home_weight[home] if home and home_weight[home] else 0.0 for home in home_weight}
-    return {path: max(mean[path], mean[path[:-1]], mean[path[:-2]] / 2, home_mean[homes[path]]) * length[path] / whole[path]
+    kept = {path: 1.0 if homes[path][-1:] == ("article",) or homes[path] and path[-1] in _HEADINGS else length[path] / whole[path]
             for path in count}
+    return {path: max(mean[path], mean[path[:-1]], mean[path[:-2]] / 2, home_mean[homes[path]]) * kept[path] for path in count}
 
 
 def main_text(html: str) -> str:

@@ -37,7 +37,21 @@ def test_tables_and_nested_lists_stay(home):
     cells = "".join(f"<tr><td>Cell {i}</td><td>{i}</td></tr>" for i in range(9))
     page = (f"<body><{home}><p>{prose}</p><p>{prose}</p><table><tbody>{cells}</tbody></table><ul><li>One<ul><li>Inner</li></ul></li></ul>"
             f"<ol><li><a href='/'>Linked</a></li></ol></{home}></body>")
-    assert main_text(page) == prose * 2 + " ".join(f"Cell {i} {i}" for i in range(9)) + " One Inner"
+    linked = " Linked" if home == "article" else ""  # elsewhere a list of links may be a menu
+    assert main_text(page) == prose * 2 + " ".join(f"Cell {i} {i}" for i in range(9)) + " One Inner" + linked
+
+
+@pytest.mark.parametrize("part, text", [
+    ('<h1><a href="/p">The Title</a></h1>', "The Title"), ('<header class="entry-header"><h1>The Title</h1></header>', "The Title"),
+    ('<section id="search-algorithms"><h2>Search</h2><p>They find things.</p></section>', "Search They find things."),
+    ('<section id="search"><p>On search.</p></section>', "On search."), ('<h2 id="header-files">Header files</h2>', "Header files"),
+    ('<ul><li><a href="/1">One</a></li><li><a href="/2">Two</a></li></ul>', "One Two"),
+    ('<blockquote><a href="/q">A linked quote.</a></blockquote>', "A linked quote."), ('<h2 class="search">Search</h2>', "Search"),
+    ('<div class="share-buttons">Share</div>', ""), ('<div class="related-posts"><a href="/">More</a></div>', ""),
+    ('<section id="comments"><p>I disagree.</p></section>', ""), ('<div class="ad">Buy</div>', "")])
+def test_parts_of_an_article(part, text):
+    prose = "A sentence with some words, and a few more, of them. " * 6
+    assert main_text(f"<body><article>{part}<p>{prose}</p></article></body>") == f"{text} {prose}".strip()
 
 
 def test_odd_pages(spark):
