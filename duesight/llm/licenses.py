@@ -86,13 +86,25 @@ FORMS = (
     ("licen[cs]e {name}{version}", 0.6),
 )
 
+# Sentences of the licenses' own texts, each after a word that it can't do without.
+OWN_TEXTS = {
+    "mit": ("hereby", "permission is hereby granted free of charge to any person obtaining a copy of this software"),
+    "isc": ("hereby", "permission to use copy modify and (?:or )?distribute this software for any purpose with or without fee is hereby granted"),
+    "boost": ("hereby", "permission is hereby granted free of charge to any person or organization obtaining a copy of the software"),
+    "bsd": ("redistribution", "redistribution and use in source and binary forms with or without modification are permitted"),
+    "unlicense": ("unencumbered", "this is free and unencumbered software released into the public domain"),
+}
+
 # Every statement holds one of these words.
-SIGNS = ("license", "licence", "licensed", "licenced", "licenses", "licences", "spdx", "unlicense", "under")
+SIGNS = ("license", "licence", "licensed", "licenced", "licenses", "licences", "spdx", "unlicense", "under", "hereby",
+         "redistribution", "unencumbered")
 # Words on either side of such a word that the longest statement takes up.
 _REACH = 20
 _NOT_WORD = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 # A text without this holds no phrase and no statement.
-_SIGN = r"(?i)licen[cs]e|spdx|\bunder\b"
+_SIGN = r"(?i)licen[cs]e|spdx|\b(?:under|hereby|redistribution|unencumbered)\b"
+# Between two licenses of one SPDX expression.
+_SPDX_NEXT = r"(?<= spdx license identifier [^ ].{0,60}) (or|and) "
 
 
 @dataclass(frozen=True)
@@ -107,7 +119,7 @@ class Rule:
 
 
 def signature_rules() -> list[Rule]:
-    """A rule for every license, version and form; longer names and stated versions rank first."""
+    """A rule for every license, version and form, then for the licenses' own texts; longer names and stated versions rank first."""
     found = []
     for label, (keywords, name, versions) in LICENSES.items():
         for version in (*versions, None):
@@ -116,7 +128,9 @@ def signature_rules() -> list[Rule]:
             for form, certainty in FORMS:
                 found.append((version is None, -certainty, -len(name), f"{label}-{version}" if version else label,
                               keywords, f" {form.format(name=name, version=number)}(?= )", certainty))
-    return [Rule(rank, *rule[3:]) for rank, rule in enumerate(sorted(found))]
+    rules = [Rule(rank, *rule[3:]) for rank, rule in enumerate(sorted(found))]
+    return rules + [Rule(len(rules) + i, label, keyword, f" {sentence}(?= )", 0.9)
+                    for i, (label, (keyword, sentence)) in enumerate(OWN_TEXTS.items())]
 
 
 def _spaces(text: Column) -> Column:
@@ -133,7 +147,7 @@ def _rule_table(rules: list[Rule]) -> Column:
         return "'" + s.replace("\\", "\\\\") + "'"
 
     return F.expr("array(" + ", ".join(
-        f"struct({quote(f' (?:{words}) ')} as keyword, array(" + ", ".join(
+        f"struct({quote(f' (?:{words})(?:v?[0-9]+)? ')} as keyword, array(" + ", ".join(
             f"struct({r.rank} as rank, {quote(r.label)} as label, {quote(r.pattern)} as pattern, "
             f"{r.certainty}D as certainty)" for r in own) + ") as rules)"
         for words, own in by_keyword.items()) + ")")
@@ -193,8 +207,11 @@ def scan_licenses(docs: DataFrame, text_column: str = "text", rules: list[Rule]
         lasts.append(F.when(there, F.col("n_words") - len(phrase.split()) - _spaces(F.substring_index(text, padded, -1))))
         labels.append(F.when(there, label))
 
-    every_word = F.split(F.trim(text), " ")
-    signs = F.filter(F.sequence(F.lit(1), F.col("n_words").cast("int")),
+    # "identifier: MIT OR ISC" reads as two statements.
+    spelled_out = F.when(F.contains(text, F.lit(" spdx ")), F.regexp_replace(
+        text, _SPDX_NEXT, " $1 spdx license identifier ")).otherwise(text)
+    every_word = F.split(F.trim(spelled_out), " ")
+    signs = F.filter(F.sequence(F.lit(1), F.size("_split")),
                      lambda i: F.element_at(F.col("_split"), i).isin(*SIGNS))
 
     def joined(first: Column, count: Column) -> Column:

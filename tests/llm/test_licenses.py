@@ -26,6 +26,18 @@ def test_statements_without_the_word_license(spark, text, label):
     assert (row["labels"], row["score"]) == (label, 0.95)
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Licensed under the GPLv3", "gpl-3.0"), ("Licensed under the AGPLv3", "agpl-3.0"), ("Licensed under the LGPLv2.1", "lgpl-2.1"),
+    ("Licensed under the MPLv2", "mpl-2.0"), ("Licensed under the Apache2", "apache-2.0"),
+    ("SPDX-License-Identifier: (MIT OR Apache-2.0)", "apache-2.0,mit"),
+    ("SPDX-License-Identifier: MIT AND ISC AND GPL-2.0-only", "gpl-2.0,isc,mit"),
+    ("Permission is hereby granted, free of charge, to any person obtaining a copy\nof this software and associated", "mit"),
+    ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided", "bsd"),
+    ("You are hereby invited to the redistribution of land", "")])
+def test_short_names_expressions_and_own_texts(spark, text, labels):
+    assert scan_licenses(spark.createDataFrame([(text,)], "text string")).first()["labels"] == labels
+
+
 @pytest.mark.parametrize("text, labels", [
     ("GNU Lesser General Public License version 3 or the GNU General Public License version 3", "gpl,gpl-3.0,lgpl-3.0"),
     ("Licensed under the LGPL license 2.1, " + "and so on " * 4 + "or the GPL license 2.0", "gpl-2.0,lgpl-2.1"),
