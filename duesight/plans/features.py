@@ -9,9 +9,10 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from duesight.functions.expressions import duration_value, log_amount
-from duesight.operators import customer360, profiles, quality, rollups, visit_places, visits
+from duesight.functions.expressions import ANSWERED, duration_value, log_amount
+from duesight.operators import customer360, profiles, quality, rollups, spend, visit_places, visits
 from duesight.operators.stats import log_stats
 from duesight.session import work_path
 from duesight.sources import output
@@ -240,6 +241,15 @@ def log_quality_report(spark: SparkSession, root: str) -> DataFrame:
     })
 
 
+def channel_spend_report(spark: SparkSession, root: str) -> DataFrame:
+    """What contacts cost and whom they reached, by month, delinquency bucket and action, with all subtotals."""
+    t, answered = Tables(spark, root), F.col("disposition") == ANSWERED
+    return spend.channel_spend({
+        "WHATSAPP": (t.whatsapp_activity, "sent_at", F.col("status").isin("READ", "REPLIED")),
+        "BOT_CALL": (t.teleco_callback, "start_time", answered), "HUMAN_CALL": (t.call_placed, "start_time", answered),
+        "FIELD_VISIT": (t.field_visits, "visited_at", F.col("outcome") == "MET")}, t.lead_meta, t.action_costs)
+
+
 def customer_360_table(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Build the customer-360 table and write it as Parquet at ``out_path``, by default a new folder of the shared one."""
     df, out_path = customer_360(spark, root), out_path or work_path(spark, f"customer_360-{uuid.uuid4().hex}")
