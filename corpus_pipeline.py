@@ -26,7 +26,7 @@ def _measured(changed: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out documents with too high a perplexity for their language."""
+    """Leave out documents with too high a perplexity for their language and length."""
     rated = quality.rate_quality(docs, quality.trusted_documents(spark, sf_dir), quality.QUANTILE, quality.SLACK)
     return rated.where("accepted").select(*docs.columns)
 
