@@ -8,14 +8,14 @@ questions about limits and truncation need no further encoding.
 
 No piece goes on past the end of a word, so counts add up over words: a text's count at the end
 of each word is the count at the end of the word before plus the word's own, which is kept for
-words that repeat.  The table within a word is worked out only where a position in it is asked for.
+words that repeat.  A word's own count is the last of its prefix counts.
 """
 
 from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache, partial
 from itertools import accumulate
 
@@ -38,14 +38,14 @@ _KEPT_PAIRS = 1_000_000
 class _WordCounts(dict):
     """Tokens of each word, worked out when first asked for."""
 
-    def __init__(self, model: sentencepiece.SentencePieceProcessor):
+    def __init__(self, table: Callable[[str], list[int]]):
         super().__init__()
-        self._model = model
+        self._table = table
 
     def __missing__(self, word: str) -> int:
         if len(self) >= _KEPT_WORDS:
             self.clear()
-        self[word] = count = len(self._model.encode(word)) if word else 1
+        self[word] = count = self._table(SPACE + word)[-1]
         return count
 
 
@@ -62,7 +62,7 @@ class PrefixCounter:
             raise ValueError("pieces of this model go on past the end of a word")
         self._longest = max(map(len, self._pieces))
         self._stands: dict[tuple[str, str], bool] = {}
-        self._words = _WordCounts(self._model)
+        self._words = _WordCounts(self.word_table)
 
     def _left_standing(self, before: str, piece: str) -> bool:
         """Whether ``before`` and ``piece`` stay two tokens when encoded together."""

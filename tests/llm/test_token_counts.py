@@ -20,6 +20,14 @@ def test_every_prefix_as_the_library_counts_it():
             assert counter.fitting(text, limit) == max(i for i, n in enumerate(want) if n <= limit)
 
 
+def test_counts_are_the_last_of_the_prefix_counts(monkeypatch):
+    counter, asked = PrefixCounter(MODEL), []
+    table = counter.word_table
+    monkeypatch.setattr(counter._words, "_table", lambda word: asked.append(word) or table(word))
+    assert counter.count("one more one") == counter.table("one more one")[-1]
+    assert asked == ["▁one", "▁more"]
+
+
 def test_counts_of_odd_documents(spark, odd_docs, odd_texts):
     library = sentencepiece.SentencePieceProcessor(model_file=MODEL)
     rows = token_counts(odd_docs, MODEL, 100).collect()
