@@ -27,11 +27,16 @@ from duesight.operators.stats import (
 )
 from duesight.plans.upsert import FeatureStore
 from duesight.session import work_path
+from duesight.sources.files import Files
 from duesight.sources.schemas import SCHEMAS
 from duesight.sources.tables import conform
 
 STREAM_LOGS = ("whatsapp_activity", "ai_sms_callback", "call_placed", "teleco_callback")
 
+# A batch of old logs touches nearly every borrower and so writes the whole table anew.  With a fixed number
+# of batches the work grows with the logs; with batches of a fixed size it would grow with their square.
+BACKLOG_BATCHES = 4
+
 
 def stream_path(path: str) -> str:
     """A path the file stream source accepts: a folder as is, a single file as a glob."""
@@ -59,6 +64,12 @@ def contribution_stream(streams: dict[str, DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
+def files_a_batch(spark: SparkSession, paths: list[str]) -> int:
+    """How many files of each log to take at once, so that ``BACKLOG_BATCHES`` batches read all that is there."""
+    most = max(len(Files(spark).stamps(path)) for path in paths)
+    return max(1, -(-most // BACKLOG_BATCHES))
+
+
 class StreamingFeatureTable:
     """A stored customer-360 table that follows the log streams."""
 
@@ -89,11 +100,14 @@ class StreamingFeatureTable:
 
 
 def customer_360_stream(spark: SparkSession, root: str, out_root: str | None = None,
-                        max_files: int = 1) -> DataFrame:
-    """Run the stream over the four log tables under ``root`` to the end; return the table."""
+                        max_files: int | None = None) -> DataFrame:
+    """Run the stream over the four log tables under ``root`` to the end; return the table.
+
+    A batch takes ``max_files`` files of each log, by default more the longer the logs are.
+    """
     target = out_root or work_path(spark, "streams", f"customer_360-{uuid.uuid4().hex[:8]}")
     table = StreamingFeatureTable(spark, target)
-    query = table.start({name: os.path.join(root, f"{name}.parquet") for name in STREAM_LOGS},
-                        max_files=max_files)
+    sources = {name: os.path.join(root, f"{name}.parquet") for name in STREAM_LOGS}
+    query = table.start(sources, max_files=max_files or files_a_batch(spark, list(sources.values())))
     query.awaitTermination()
     return table.features()

@@ -12,7 +12,7 @@ from duesight.plans.upsert import FeatureStore
 from duesight.sources import csv
 from duesight.sources.schemas import SCHEMAS
 from duesight.sources.tables import Tables
-from duesight.streaming.customer360_stream import StreamingFeatureTable
+from duesight.streaming.customer360_stream import StreamingFeatureTable, files_a_batch
 
 LOGS = ("whatsapp_activity", "ai_sms_callback", "call_placed", "teleco_callback")
 
@@ -123,3 +123,12 @@ def test_stream_resumes_and_matches_batch(spark, sf0001):
     doubled = {n: df.unionAll(df) for n, df in logs.items()}
     assert first > 0
     assert same_rows(table.features(), customer_360(*[doubled[n] for n in LOGS]))
+
+
+def test_old_logs_are_read_in_a_fixed_number_of_batches(spark, tmp_path):
+    for name, files in (("short", 3), ("long", 40)):
+        (tmp_path / name).mkdir()
+        for i in range(files):
+            (tmp_path / name / f"part-{i}.parquet").touch()
+    short, long = str(tmp_path / "short"), str(tmp_path / "long")
+    assert files_a_batch(spark, [short]) == 1 and files_a_batch(spark, [short, long]) == 10
